@@ -1,0 +1,36 @@
+"""Guards for the few places where a small table is broadcast or read on the driver.
+
+Manifests and layouts are configuration: a few dozen rows that say which files
+to read and how. They are broadcast to every task, or read on the driver to
+build one ``select``. Both are only safe while the table stays small, so the
+size is checked first and a clear error (or a shuffle join) is used beyond it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 100_000
+MAX_CONFIG_ROWS = 10_000
+
+
+class TooLargeError(ValueError):
+    """A table expected to be small exceeded its row bound."""
+
+
+def collect_bounded(df: DataFrame, max_rows: int = MAX_CONFIG_ROWS, what: str = "table") -> list:
+    """Collect a configuration table, refusing one with more than ``max_rows`` rows."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise TooLargeError(f"{what} has more than {max_rows} rows; it is read as configuration")
+    return rows
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast ``df`` when it has at most ``max_rows`` rows, else leave it to a shuffle join.
+
+    The count runs over a ``limit`` so a large table costs one bounded scan.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
