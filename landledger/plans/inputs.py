@@ -67,3 +67,9 @@ class Inputs:
 
     def spells(self) -> DataFrame:
         return collapse_spells(self.panel())
+
+
+def main_city_addresses(addresses: DataFrame, city: str) -> DataFrame:
+    """Collapsed addresses of one city (case and padding ignored), PO boxes left out."""
+    from pyspark.sql import functions as F
+    return addresses.filter((F.trim(F.col("street_name")) != "PO BOX") & (F.upper(F.trim(F.col("city_name"))) == city))

@@ -7,11 +7,19 @@ of them, expressed as lazy plans over the raw inputs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from landledger.operators import geocode as geo
+from landledger.operators import linkage, sales
+from landledger.operators import vacancy as vac
 from landledger.operators.history import state_change_flags as _state_change_flags
 from landledger.operators.panel import snapshot_validation
-from landledger.plans.inputs import Inputs
+from landledger.plans.inputs import Inputs, main_city_addresses
 
+MAIN_CITY = "LAKEMONT"
+
+
+# Panel and histories.
 
 def load_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """The typed quarterly panel from every manifest-listed vacancy file."""
@@ -37,3 +45,226 @@ def address_spells(spark: SparkSession, folder: str) -> DataFrame:
 def state_change_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Every panel row with its change flag and running island number."""
     return _state_change_flags(Inputs(spark, folder).panel(lineage=True))
+
+
+# Normalisation and linkage.
+
+def normalize_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """House number, direction, street name and type of every collapsed address."""
+    return linkage.normalize_addresses(Inputs(spark, folder).unique_addresses())
+
+
+def normalize_parcels(spark: SparkSession, folder: str) -> DataFrame:
+    """The same four components for every parcel row with address text."""
+    return linkage.normalize_parcels(Inputs(spark, folder).parcels)
+
+
+def link_inputs(i: Inputs, city: str = MAIN_CITY) -> tuple[DataFrame, DataFrame]:
+    addresses = linkage.normalize_addresses(main_city_addresses(i.unique_addresses(), city))
+    return addresses, linkage.normalize_parcels(i.parcels)
+
+
+def parcel_link(spark: SparkSession, folder: str) -> DataFrame:
+    """The main city's addresses reconciled with all parcels, leftovers of both sides kept."""
+    return linkage.link(*link_inputs(Inputs(spark, folder)))
+
+
+def link_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Matched, unmatched-address and unmatched-parcel counts of the link."""
+    return linkage.link_summary(parcel_link(spark, folder))
+
+
+def parcels_sharing_address(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalised addresses claimed by several parcel ids, and the one the link keeps."""
+    return linkage.parcels_sharing_address(linkage.normalize_parcels(Inputs(spark, folder).parcels))
+
+
+def parcel_duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Parcel ids on several roll rows, and whether the rows agree."""
+    return linkage.parcel_duplicate_ids(Inputs(spark, folder).parcels)
+
+
+# Geocoding.
+
+def geocode_pending(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows a geocoding run appends: pending addresses resolved from cache, then address points."""
+    i = Inputs(spark, folder)
+    return geo.geocode_pending(i.unique_addresses(), i.geocodes, i.geocode_cache, i.address_points)
+
+
+def geocode_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """The geocode table after recovery: kept rows plus cache-only answers for every pending address."""
+    i = Inputs(spark, folder)
+    kept, new = geo.geocode_recovery(i.unique_addresses(), i.geocodes, i.geocode_cache)
+    return kept.unionByName(new)
+
+
+def geocode_cache_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every geocodable address resolved from the cache alone."""
+    i = Inputs(spark, folder)
+    return geo.resolve(geo.geocodable(i.unique_addresses()), i.geocode_cache).drop("geom")
+
+
+def geometry_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """The geocode table with missing points filled from their coordinates."""
+    return geo.backfill_geometry(Inputs(spark, folder).geocodes)
+
+
+def unresolvable_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Geocodable addresses that neither lookup table can resolve."""
+    i = Inputs(spark, folder)
+    return geo.unresolvable(i.unique_addresses(), i.geocode_cache, i.address_points)
+
+
+def geocode_cache_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Cache keys whose entries disagree on position, with the entry geocoding uses."""
+    return geo.cache_conflicts(Inputs(spark, folder).geocode_cache)
+
+
+def geocode_method_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Geocode rows per method with coordinate and geometry completeness."""
+    return geo.method_summary(Inputs(spark, folder).geocodes)
+
+
+def geocode_inconsistencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Geocode rows whose method, coordinates and geometry contradict each other."""
+    return geo.inconsistencies(Inputs(spark, folder).geocodes)
+
+
+def geocode_coverage_by_zip(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of geocodable addresses per zip code already located in the target."""
+    i = Inputs(spark, folder)
+    return geo.coverage_by_zip(i.unique_addresses(), i.geocodes)
+
+
+def zip_centroids(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean position and point count of address points per zip code."""
+    return geo.zip_centroids(Inputs(spark, folder).address_points)
+
+
+# Sales.
+
+def load_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed sales rows of every manifest-listed export (the target starts empty)."""
+    i = Inputs(spark, folder)
+    return sales.load_sales(i.manifests, i.layouts, i.sales_lines)
+
+
+def sales_validation_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales data lines that break a rule, each with the first rule broken."""
+    i = Inputs(spark, folder)
+    return sales.quarantine(i.manifests, i.layouts, i.sales_lines)
+
+
+def sales_by_year_neighborhood(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales volume and price summary per sale year and neighborhood."""
+    return sales.by_year_neighborhood(load_sales(spark, folder))
+
+
+def sale_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quartiles of positive sale prices per year."""
+    return sales.price_quantiles(load_sales(spark, folder))
+
+
+def repeat_sales_price_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Each repeat sale of a parcel with its previous sale and the price change."""
+    return sales.repeat_sales(load_sales(spark, folder))
+
+
+def duplicate_sales_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales rows the export repeats exactly, with their number of copies."""
+    return sales.duplicate_rows(load_sales(spark, folder))
+
+
+def sales_outside_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales dated outside the period their file covers."""
+    return sales.outside_period(load_sales(spark, folder))
+
+
+def unlinked_sales_parcels(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales parcel ids missing from the roll, with a candidate when only trailing periods differ."""
+    return sales.unlinked_parcels(load_sales(spark, folder), Inputs(spark, folder).parcels)
+
+
+# Vacancy analytics.
+
+def _periods(i: Inputs) -> DataFrame:
+    from landledger.sources.manifest import manifest_periods
+    return manifest_periods(i.manifests, "vacancy")
+
+
+def vacancy_rate_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of addresses flagged vacant in each quarterly snapshot."""
+    i = Inputs(spark, folder)
+    return vac.vacancy_rate_by_quarter(i.panel(), _periods(i))
+
+
+def vacancy_rate_by_zip_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Vacancy counts and rate per zip code and quarter."""
+    return vac.vacancy_rate_by_zip_quarter(Inputs(spark, folder).panel())
+
+
+def vacancy_transitions_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses moving between vacant and not from one snapshot to the next."""
+    i = Inputs(spark, folder)
+    return vac.transitions_by_quarter(i.panel(), _periods(i))
+
+
+def route_reassignments_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses moved to another carrier route or walk sequence between snapshots."""
+    i = Inputs(spark, folder)
+    return vac.route_reassignments(i.panel(), _periods(i))
+
+
+def nostat_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-quarter counts of rows flagged with each no-stat reason."""
+    return vac.nostat_reason_counts(Inputs(spark, folder).panel())
+
+
+def address_entries_exits_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses present, first seen and last seen in each snapshot."""
+    i = Inputs(spark, folder)
+    return vac.entries_exits(i.panel(), _periods(i))
+
+
+def approx_distinct_addresses_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct address keys per snapshot, with the exact count beside it."""
+    return vac.approx_distinct_by_quarter(Inputs(spark, folder).panel())
+
+
+def current_vacancy_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Each address's latest observed vacancy status and whether it is in the latest snapshot."""
+    i = Inputs(spark, folder)
+    return vac.current_status(i.panel(), _periods(i))
+
+
+def vacant_spell_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Distribution of vacancy spell lengths in quarters, with open spells counted."""
+    i = Inputs(spark, folder)
+    return vac.vacant_spell_lengths(i.spells(), _periods(i))
+
+
+def long_term_vacant_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses vacant now and continuously for at least eight quarters."""
+    i = Inputs(spark, folder)
+    return vac.long_term_vacant(i.spells(), _periods(i))
+
+
+AS_OF = "2023-06-30"
+
+
+def address_state_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Each address's spell state on a fixed date."""
+    return vac.state_as_of(Inputs(spark, folder).spells(), AS_OF)
+
+
+def top_vacant_streets(spark: SparkSession, folder: str) -> DataFrame:
+    """The 25 streets with the most vacant addresses in the latest snapshot."""
+    i = Inputs(spark, folder)
+    return vac.top_vacant_streets(i.panel(), i.unique_addresses(), _periods(i))
+
+
+def snapshot_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarters missing from each address's history between its first and last appearance."""
+    i = Inputs(spark, folder)
+    return vac.snapshot_gaps(i.panel(), _periods(i))
