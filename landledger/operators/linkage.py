@@ -130,3 +130,88 @@ def parcel_duplicate_ids(parcels: DataFrame) -> DataFrame:
     return (per_row.groupBy("parcel_id").agg(F.sum("_n").cast("bigint").alias("n_rows"),
                                              F.count(F.lit(1)).cast("bigint").alias("n_distinct_rows"))
             .filter(F.col("n_rows") >= 2))
+
+
+def deletion_variants(col, max_edits: int):
+    """Every string reachable from ``col`` by deleting up to ``max_edits`` characters (distinct)."""
+    def drop_one(arr):
+        return F.flatten(F.transform(arr, lambda s: F.transform(
+            F.sequence(F.lit(1), F.greatest(F.length(s), F.lit(1))),
+            lambda i: F.concat(F.substring(s, F.lit(1), i - 1), F.substring(s, i + 1, F.length(s))))))
+    level = F.array(col)
+    out = level
+    for _ in range(max_edits):
+        level = F.array_distinct(drop_one(level))
+        out = F.array_union(out, level)
+    return out
+
+
+def fuzzy_street_matches(unmatched: DataFrame, parcels_norm: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Unmatched addresses paired with parcels sharing number and direction, street name 1..max_edits edits away.
+
+    Candidates are found with the symmetric-deletion method: two names within
+    ``k`` edits share a string obtained by deleting at most ``k`` characters
+    from each, so the join is an equi-join on (number, direction, variant)
+    and only near pairs meet. Parcels are first reduced to the lowest id per
+    (number, direction, name), since each address keeps the nearest name and
+    then the lowest id. The exact Levenshtein distance (Spark's built-in) then
+    filters and ranks the candidates.
+    """
+    addr = (unmatched.filter((F.col("address_house_number") != "") & (F.col("address_street_name") != ""))
+            .select("address_key", F.col("address_house_number").alias("hn"), F.col("address_direction").alias("dir"),
+                    F.col("address_street_name").alias("a_name")))
+    parcels = (matchable(parcels_norm)
+               .groupBy(F.col("normalized_house_number").alias("hn"), F.col("normalized_direction").alias("dir"),
+                        F.col("normalized_street_name").alias("p_name"))
+               .agg(F.min("id").alias("parcel_id")))
+    a_var = addr.withColumn("v", F.explode(deletion_variants(F.col("a_name"), max_edits)))
+    p_var = parcels.withColumn("v", F.explode(deletion_variants(F.col("p_name"), max_edits)))
+    cand = (a_var.join(p_var, ["hn", "dir", "v"]).select("address_key", "hn", "dir", "a_name", "p_name", "parcel_id")
+            .distinct()
+            .withColumn("distance", F.levenshtein("a_name", "p_name"))
+            .filter((F.col("distance") >= 1) & (F.col("distance") <= max_edits)))
+    best = cand.groupBy("address_key").agg(F.min(F.struct("distance", "parcel_id", "a_name", "p_name")).alias("_b"))
+    return best.select("address_key", F.col("_b.parcel_id").alias("parcel_id"),
+                       F.col("_b.a_name").alias("address_street_name"), F.col("_b.p_name").alias("parcel_street_name"),
+                       F.col("_b.distance").cast("int").alias("distance"))
+
+
+def connected_clusters(addresses_norm: DataFrame, parcels_norm: DataFrame, checkpoint=None,
+                       max_rounds: int = 100) -> DataFrame:
+    """Connected components of addresses and parcels joined by any candidate component match.
+
+    Every (address, parcel) pair that matches on number, direction and name
+    is an edge. Instead of emitting those pairs, each match key becomes a hub
+    node linked to its addresses and parcels, which keeps the same components
+    while the edge count stays linear. Only hubs with at least one address and
+    one parcel carry edges. Components are found by min-label propagation
+    between hubs and parcel ids (labels are parcel ids, so the final label is
+    the component's lowest parcel id), one pair of aggregations per round.
+    ``checkpoint`` (a callable DataFrame -> DataFrame) cuts the lineage each
+    round; it is required for long chains on a cluster.
+    """
+    cols = [f"normalized_{k}" for k in MATCH_KEYS]
+    hub = F.concat_ws("\u0001", *[F.col(c) for c in cols]).alias("hub")
+    a = matchable(addresses_norm).select(F.col("id").alias("address_key"), hub)
+    p = matchable(parcels_norm).select(F.col("id").alias("parcel_id"), hub).distinct()
+    live = a.select("hub").distinct().join(p.select("hub").distinct(), "hub")
+    edges = p.join(live, "hub")
+    labels = edges.groupBy("parcel_id").agg(F.min("parcel_id").alias("label"))
+    for _ in range(max_rounds):
+        hub_label = edges.join(labels, "parcel_id").groupBy("hub").agg(F.min("label").alias("label"))
+        new = edges.join(hub_label, "hub").groupBy("parcel_id").agg(F.min("label").alias("label"))
+        if checkpoint is not None:
+            new = checkpoint(new)
+        changed = (new.join(labels.withColumnRenamed("label", "_old"), "parcel_id")
+                   .filter(F.col("label") != F.col("_old")).limit(1).count())
+        labels = new
+        if changed == 0:
+            break
+    hub_label = edges.join(labels, "parcel_id").groupBy("hub").agg(F.min("label").alias("cluster_id"))
+    addr_nodes = a.join(hub_label, "hub").select(F.lit("address").alias("node_type"),
+                                                 F.col("address_key").cast("string").alias("node_id"), "cluster_id")
+    parcel_nodes = labels.select(F.lit("parcel").alias("node_type"), F.col("parcel_id").alias("node_id"),
+                                 F.col("label").alias("cluster_id"))
+    nodes = addr_nodes.unionByName(parcel_nodes)
+    sizes = nodes.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return nodes.join(sizes, "cluster_id").select("node_type", "node_id", "cluster_id", "cluster_size")

@@ -239,3 +239,39 @@ def snapshot_gaps(panel: DataFrame, periods: DataFrame) -> DataFrame:
     back = broadcast_if_bounded(idx.select("period_no", F.col("start_date").alias("missing_start_date"),
                                            F.col("end_date").alias("missing_end_date")))
     return missing.join(back, "period_no").select("address_key", "missing_start_date", "missing_end_date")
+
+
+def quarter_number(d) -> "F.Column":
+    """Calendar quarters since year 0: a join bucket for dates."""
+    return F.year(d) * 4 + F.quarter(d) - 1
+
+
+def sales_at_vacant(sales: DataFrame, matches: DataFrame, spells: DataFrame) -> DataFrame:
+    """Sales joined through parcel matches to the address spell covering the sale date.
+
+    The date condition is a range, so each spell is expanded over the calendar
+    quarters it touches (spells of one key never overlap, so a key has few
+    spells per quarter) and the sale joins on (address key, quarter) before
+    the exact range test; a key with many spells and many sales never forms
+    all pairs.
+    """
+    s = (sales.filter(F.col("sale_id").isNotNull() & F.col("parcel_id").isNotNull() & F.col("sale_date").isNotNull())
+         .select("sale_id", "parcel_id", "sale_date").distinct())
+    linked = s.join(matches.select("parcel_id", "address_key").distinct(), "parcel_id")
+    sp = (spells.filter(F.col("address_key").isNotNull())
+          .select("address_key", "start_date", "end_date", "address_vacancy_indicator")
+          .withColumn("q", F.explode(F.sequence(quarter_number(F.col("start_date")), quarter_number(F.col("end_date"))))))
+    return (linked.withColumn("q", quarter_number(F.col("sale_date"))).join(sp, ["address_key", "q"])
+            .filter((F.col("start_date") <= F.col("sale_date")) & (F.col("sale_date") <= F.col("end_date")))
+            .select("sale_id", "parcel_id", "sale_date", "address_key",
+                    F.coalesce(F.col("address_vacancy_indicator") == VACANT, F.lit(False)).alias("vacant_at_sale")))
+
+
+def parcel_current_vacancy(matches: DataFrame, status: DataFrame) -> DataFrame:
+    """Per matched parcel: matched keys, keys in the latest snapshot, and those vacant there."""
+    m = matches.select("parcel_id", "address_key").distinct()
+    joined = m.join(status, "address_key", "left")
+    return joined.groupBy("parcel_id").agg(
+        F.count(F.lit(1)).alias("n_addresses"),
+        F.count_if(F.coalesce(F.col("in_latest"), F.lit(False))).cast("bigint").alias("n_in_latest"),
+        F.count_if(F.coalesce(F.col("in_latest") & F.col("vacant"), F.lit(False))).cast("bigint").alias("n_vacant"))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from landledger.operators import geocode as geo
 from landledger.operators import linkage, sales
+from landledger.operators import incremental as inc
+from landledger.operators import spatial
 from landledger.operators import vacancy as vac
 from landledger.operators.history import state_change_flags as _state_change_flags
 from landledger.operators.panel import snapshot_validation
@@ -268,3 +270,94 @@ def snapshot_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Quarters missing from each address's history between its first and last appearance."""
     i = Inputs(spark, folder)
     return vac.snapshot_gaps(i.panel(), _periods(i))
+
+
+# Incremental work.
+
+def _geocode_source(i: Inputs) -> DataFrame:
+    return geo.not_po_box(i.unique_addresses())
+
+
+def remaining_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact number of addresses still waiting for geocoding."""
+    i = Inputs(spark, folder)
+    return inc.remaining_count(_geocode_source(i), i.geocodes, ["address_key"])
+
+
+def remaining_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Collapsed addresses minus geocode rows, floored at zero (no key comparison)."""
+    i = Inputs(spark, folder)
+    return inc.remaining_estimate(i.unique_addresses(), i.geocodes)
+
+
+def distinct_key_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct address keys in the panel, with the exact count and a tolerance check."""
+    return inc.distinct_key_estimate(Inputs(spark, folder).panel(), "address_key")
+
+
+PENDING_BATCH_SIZE = 5000
+
+
+def pending_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """One bounded batch of addresses still pending geocoding (a capped run)."""
+    i = Inputs(spark, folder)
+    return inc.pending_batch(geo.geocodable(i.unique_addresses()), i.geocodes, ["address_key"], PENDING_BATCH_SIZE)
+
+
+def dedupe_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """One panel row per address key, de-duplicated globally."""
+    return inc.dedupe_keys(Inputs(spark, folder).panel(), ["address_key"])
+
+
+# Link-derived, spatial and graph questions.
+
+def _matches(spark: SparkSession, folder: str) -> DataFrame:
+    return parcel_link(spark, folder).filter(F.col("match_score").isNotNull())
+
+
+def sales_at_vacant_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales joined through the parcel link to the address state on the sale date."""
+    i = Inputs(spark, folder)
+    return vac.sales_at_vacant(load_sales(spark, folder), _matches(spark, folder), i.spells())
+
+
+def parcel_current_vacancy(spark: SparkSession, folder: str) -> DataFrame:
+    """Per linked parcel: its addresses, those in the latest snapshot, and those vacant there."""
+    return vac.parcel_current_vacancy(_matches(spark, folder), current_vacancy_status(spark, folder))
+
+
+def vacancy_grid_density(spark: SparkSession, folder: str) -> DataFrame:
+    """Located and currently vacant addresses per 0.01-degree grid cell."""
+    i = Inputs(spark, folder)
+    return spatial.grid_density(spatial.key_points(i.geocodes), current_vacancy_status(spark, folder))
+
+
+def vacant_neighbors_within_radius(spark: SparkSession, folder: str) -> DataFrame:
+    """For each currently vacant located address: located and vacant addresses within 200 m."""
+    i = Inputs(spark, folder)
+    return spatial.neighbours_within(spatial.key_points(i.geocodes), current_vacancy_status(spark, folder), 200.0)
+
+
+def fuzzy_street_match_unlinked(spark: SparkSession, folder: str) -> DataFrame:
+    """Second-pass link of unmatched addresses to parcels within two edits of the street name."""
+    unmatched = parcel_link(spark, folder).filter(F.col("parcel_id").isNull())
+    return linkage.fuzzy_street_matches(unmatched, linkage.normalize_parcels(Inputs(spark, folder).parcels))
+
+
+def address_parcel_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected clusters of addresses and parcels through every candidate component match."""
+    from landledger.plans.workspace import lineage_cutter
+    addresses, parcels = link_inputs(Inputs(spark, folder))
+    return linkage.connected_clusters(addresses, parcels, checkpoint=lineage_cutter(spark))
+
+
+# Jobs run end to end.
+
+def run_all_tasks(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the eight jobs in order into a fresh table store; one report row per job."""
+    from landledger.plans import jobs
+    from landledger.plans.workspace import scratch_dir
+    from landledger.sources.store import TableStore
+    store = TableStore(spark, scratch_dir(spark, "tables"))
+    results = jobs.run(spark, folder, store)
+    return jobs.run_report(spark, results)
