@@ -149,3 +149,25 @@ def state_change_flags(panel: DataFrame, key: str = KEY, tracked: list[str] | No
                        & (F.col("_state") == F.col("_gs")))
     flag = F.when(F.col("_row") == F.col("first_row"), F.col("group_flag")).otherwise(F.lit(0)).cast("int")
     return joined.select(key, "start_date", *tracked, flag.alias("state_changed"), "island")
+
+
+def merge_spells(spells: DataFrame, history: DataFrame, new_rows: DataFrame, key: str = KEY) -> DataFrame:
+    """The spell table after adding panel rows of a later period, equal to a full rebuild.
+
+    A later period can only extend or follow a key's last spell, so spells of
+    untouched keys and all but the last spell of touched keys stay as they
+    are. For touched keys, the last spell is recomputed from the panel rows
+    from its start onwards (read from ``history`` with a semi-join on the
+    touched keys) plus the new rows; recomputing from a spell boundary gives
+    the same grouping as recomputing from the key's first row.
+    """
+    touched = new_rows.select(F.col(key).alias("_tk")).distinct()
+    last = (spells.join(touched, F.col(key).eqNullSafe(F.col("_tk")), "left_semi")
+            .groupBy(key).agg(F.max("start_date").alias("_last_start")))
+    last_keyed = last.select(F.col(key).alias("_lk"), "_last_start")
+    untouched = spells.join(last_keyed, F.col(key).eqNullSafe(F.col("_lk"))
+                            & (F.col("start_date") >= F.col("_last_start")), "left_anti")
+    suffix = (history.join(last_keyed, F.col(key).eqNullSafe(F.col("_lk"))
+                           & (F.col("start_date") >= F.col("_last_start")), "left_semi")
+              .unionByName(new_rows.select(*history.columns)))
+    return untouched.select(*SPELL_COLUMNS).unionByName(collapse_spells(suffix))

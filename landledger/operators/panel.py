@@ -27,9 +27,17 @@ LINEAGE = ("file_path", "line_no")
 
 
 def snapshot_text(manifests: DataFrame, layouts: DataFrame, lines: DataFrame, dataset: str = VACANCY,
-                  drop: tuple[str, ...] = SNAPSHOT_DROPPED, lineage: bool = False) -> DataFrame:
-    """The panel's stripped text fields plus ``start_date, end_date`` (and lineage if asked)."""
+                  drop: tuple[str, ...] = SNAPSHOT_DROPPED, lineage: bool = False,
+                  skip_periods: DataFrame | None = None) -> DataFrame:
+    """The panel's stripped text fields plus ``start_date, end_date`` (and lineage if asked).
+
+    ``skip_periods`` (``start_date, end_date``) leaves out files whose exact
+    period is listed there, for incremental loads.
+    """
     files = manifest_files(manifests, dataset)
+    if skip_periods is not None:
+        files = files.join(skip_periods.select("start_date", "end_date").distinct(), ["start_date", "end_date"],
+                           "left_anti")
     keep = ("start_date", "end_date") + (LINEAGE if lineage else ())
     parts = []
     for layout in layout_names(files):
@@ -44,9 +52,10 @@ def snapshot_text(manifests: DataFrame, layouts: DataFrame, lines: DataFrame, da
 
 
 def snapshot_panel(manifests: DataFrame, layouts: DataFrame, lines: DataFrame, dataset: str = VACANCY,
-                   types: dict[str, str] | None = None, lineage: bool = False) -> DataFrame:
+                   types: dict[str, str] | None = None, lineage: bool = False,
+                   skip_periods: DataFrame | None = None) -> DataFrame:
     """The typed panel (46 columns for the standard layout)."""
-    text = snapshot_text(manifests, layouts, lines, dataset, lineage=lineage)
+    text = snapshot_text(manifests, layouts, lines, dataset, lineage=lineage, skip_periods=skip_periods)
     passthrough = ("start_date", "end_date") + (LINEAGE if lineage else ())
     return coerce(text, types or SNAPSHOT_TYPES, passthrough=passthrough)
 

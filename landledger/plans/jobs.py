@@ -139,6 +139,23 @@ def geometry_backfill(spark: SparkSession, inputs: Inputs, store: TableStore) ->
     return JobResult("geometry_backfill", filled, True)
 
 
+def load_new_quarters(spark: SparkSession, inputs: Inputs, store: TableStore) -> JobResult:
+    """Append only the vacancy files whose exact period the published panel does not hold yet."""
+    current = store.read(SNAPSHOTS)
+    held = current.select("start_date", "end_date") if current is not None else None
+    from landledger.operators.panel import snapshot_panel
+    new = snapshot_panel(inputs.manifests, inputs.layouts, inputs.snapshot_lines, skip_periods=held)
+    return JobResult("load_new_quarters", store.append(SNAPSHOTS, new), True)
+
+
+def merge_new_quarter(spark: SparkSession, store: TableStore, new_rows: DataFrame) -> JobResult:
+    """Upsert the spell table with panel rows of a newly arrived later period."""
+    from landledger.operators.history import merge_spells
+    merged = merge_spells(store.read(SPELLS), store.read(SNAPSHOTS), new_rows)
+    rows = store.replace(SPELLS, merged)
+    return JobResult("merge_new_quarter", rows, True)
+
+
 # The jobs in dependency order, with their phase.
 JOBS = [
     ("load_sales", 1, load_sales),

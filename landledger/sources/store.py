@@ -87,6 +87,19 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*[f"{self._table(name)}/{f}" for f in commit["folders"]])
 
+    def read_added(self, name: str, version: int | None = None) -> DataFrame | None:
+        """Only the rows a given commit (default latest) added to the table."""
+        v = version if version is not None else self.version(name)
+        if v is None:
+            return None
+        commit = self._read_commit(name, v)
+        before = set(self._read_commit(name, v - 1)["folders"]) if v > 1 else set()
+        added = [f for f in commit["folders"] if f not in before]
+        schema = StructType.fromJson(json.loads(commit["schema"]))
+        if not added:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self._table(name)}/{f}" for f in added])
+
     def _write(self, name: str, df: DataFrame) -> tuple[str, int]:
         folder = f"data-{uuid.uuid4().hex}"
         obs = Observation(f"rows_{uuid.uuid4().hex}")
