@@ -103,6 +103,33 @@ def date_islands(groups: DataFrame, null_state: Column, key: str = KEY, tracked:
                 by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("bigint")))
 
 
+def merge_state_groups(groups: DataFrame, key: str = KEY, tracked: list[str] | None = None,
+                       others: list[str] | None = None) -> DataFrame:
+    """Combine partial state groups (for example from several batches) into one row per group."""
+    others = ADDRESS_COLUMNS + CARRIED_COLUMNS if others is None else others
+    return (groups.groupBy(key, "start_date", "state")
+            .agg(F.sum("n_rows").alias("n_rows"), F.max("end_date").alias("end_date"),
+                 *[F.min(c).alias(c) for c in others]))
+
+
+def spells_from_groups(groups: DataFrame, null_state: Column, key: str = KEY, tracked: list[str] | None = None,
+                       address: list[str] | None = None, carried: list[str] | None = None) -> DataFrame:
+    """Spells from the per (key, date, state) partial aggregates of ``state_groups``."""
+    tracked = TRACKED_COLUMNS if tracked is None else tracked
+    address = ADDRESS_COLUMNS if address is None else address
+    carried = CARRIED_COLUMNS if carried is None else carried
+    dates = date_islands(groups, null_state, key, tracked, address + carried)
+    return (dates.groupBy(key, "island")
+            .agg(F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date"),
+                 *[F.min(c).alias(c) for c in address + tracked + carried])
+            .select(key, "start_date", "end_date", *address, *tracked, *carried))
+
+
+def null_state_of(panel: DataFrame, tracked: list[str] | None = None) -> Column:
+    """An all-null tracked state typed like ``panel``'s columns (what a key's first row is compared with)."""
+    return _null_state(panel, TRACKED_COLUMNS if tracked is None else tracked)
+
+
 def collapse_spells(panel: DataFrame, key: str = KEY, tracked: list[str] | None = None,
                     address: list[str] | None = None, carried: list[str] | None = None) -> DataFrame:
     """Type-2 spells: one row per key and run of unchanged tracked state.
@@ -115,13 +142,8 @@ def collapse_spells(panel: DataFrame, key: str = KEY, tracked: list[str] | None
     tracked = TRACKED_COLUMNS if tracked is None else tracked
     address = ADDRESS_COLUMNS if address is None else address
     carried = CARRIED_COLUMNS if carried is None else carried
-    others = address + carried
-    groups = state_groups(panel, key, tracked, others)
-    dates = date_islands(groups, _null_state(panel, tracked), key, tracked, others)
-    return (dates.groupBy(key, "island")
-            .agg(F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date"),
-                 *[F.min(c).alias(c) for c in address + tracked + carried])
-            .select(key, "start_date", "end_date", *address, *tracked, *carried))
+    groups = state_groups(panel, key, tracked, address + carried)
+    return spells_from_groups(groups, _null_state(panel, tracked), key, tracked, address, carried)
 
 
 def state_change_flags(panel: DataFrame, key: str = KEY, tracked: list[str] | None = None,

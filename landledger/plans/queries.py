@@ -361,3 +361,44 @@ def run_all_tasks(spark: SparkSession, folder: str) -> DataFrame:
     store = TableStore(spark, scratch_dir(spark, "tables"))
     results = jobs.run(spark, folder, store)
     return jobs.run_report(spark, results)
+
+
+# Streams over the line tables.
+
+def _stream_env(spark: SparkSession, folder: str, name: str):
+    from landledger.plans.workspace import scratch_dir
+    from landledger.sources.store import TableStore
+    from landledger.sources.tables import stream_table
+    from landledger.streaming.jobs import LINES_SCHEMA
+    root = scratch_dir(spark, f"stream-{name}")
+    return (Inputs(spark, folder), stream_table(spark, folder, name, LINES_SCHEMA),
+            TableStore(spark, f"{root}/tables"), f"{root}/checkpoint")
+
+
+def stream_spells_from_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The spell table maintained from snapshot lines read as a stream."""
+    from landledger.streaming import jobs as sj
+    i, lines, store, cp = _stream_env(spark, folder, "snapshot_lines")
+    return sj.stream_spells(spark, lines, i.manifests, i.layouts, store, cp)
+
+
+def stream_vacancy_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-quarter vacancy counts maintained from snapshot lines read as a stream."""
+    from landledger.streaming import jobs as sj
+    i, lines, store, cp = _stream_env(spark, folder, "snapshot_lines")
+    return sj.stream_vacancy_counts(spark, lines, i.manifests, i.layouts, store, cp)
+
+
+def stream_geocode_new_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Geocodes of addresses as they first appear in the streamed snapshot lines."""
+    from landledger.streaming import jobs as sj
+    i, lines, store, cp = _stream_env(spark, folder, "snapshot_lines")
+    return sj.stream_geocodes(spark, lines, i.manifests, i.layouts, i.geocodes, i.geocode_cache, i.address_points,
+                              store, cp)
+
+
+def stream_sales_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales rows loaded from sales lines read as a stream."""
+    from landledger.streaming import jobs as sj
+    i, lines, store, cp = _stream_env(spark, folder, "sales_lines")
+    return sj.stream_sales(spark, lines, i.manifests, i.layouts, store, cp)

@@ -58,11 +58,13 @@ class TableStore:
             stream.close()
         return json.loads("\n".join(lines))
 
-    def _commit(self, name: str, folders: list[str], schema: StructType, base_version: int | None) -> int:
+    def _commit(self, name: str, folders: list[str], schema: StructType, base_version: int | None,
+                meta: dict | None = None) -> int:
         version = (base_version or 0) + 1
         out = self._fs.create(self._Path(f"{self._table(name)}/{COMMITS}/{version:012d}.json"), False)
+        body = {"folders": folders, "schema": schema.json(), "meta": meta or {}}
         try:
-            out.write(bytearray(json.dumps({"folders": folders, "schema": schema.json()}).encode("utf-8")))
+            out.write(bytearray(json.dumps(body).encode("utf-8")))
         finally:
             out.close()
         return version
@@ -106,17 +108,22 @@ class TableStore:
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(f"{self._table(name)}/{folder}")
         return folder, int(obs.get["rows"])
 
-    def replace(self, name: str, df: DataFrame) -> int:
+    def meta(self, name: str) -> dict:
+        """Metadata stored with the latest commit (for example the last stream batch applied)."""
+        v = self.version(name)
+        return self._read_commit(name, v).get("meta", {}) if v is not None else {}
+
+    def replace(self, name: str, df: DataFrame, meta: dict | None = None) -> int:
         """Publish ``df`` as the whole table; returns the rows written."""
         base = self.version(name)
         folder, rows = self._write(name, df)
-        self._commit(name, [folder], df.schema, base)
+        self._commit(name, [folder], df.schema, base, meta)
         return rows
 
-    def append(self, name: str, df: DataFrame) -> int:
+    def append(self, name: str, df: DataFrame, meta: dict | None = None) -> int:
         """Add ``df``'s rows to the table (creating it if absent); returns the rows written."""
         base = self.version(name)
         folders = self._read_commit(name, base)["folders"] if base is not None else []
         folder, rows = self._write(name, df)
-        self._commit(name, folders + [folder], df.schema, base)
+        self._commit(name, folders + [folder], df.schema, base, meta)
         return rows
