@@ -402,3 +402,18 @@ def stream_sales_load(spark: SparkSession, folder: str) -> DataFrame:
     from landledger.streaming import jobs as sj
     i, lines, store, cp = _stream_env(spark, folder, "sales_lines")
     return sj.stream_sales(spark, lines, i.manifests, i.layouts, store, cp)
+
+
+# Learned estimates.
+
+def vacancy_next_quarter_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each address is vacant in the latest snapshot, learned from history before it."""
+    from landledger.operators.models import vacancy_next_quarter
+    i = Inputs(spark, folder)
+    return vacancy_next_quarter(i.panel(), _periods(i))
+
+
+def sale_price_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated prices of recent sales from location, property class and date."""
+    from landledger.operators.models import sale_price_model as _model
+    return _model(load_sales(spark, folder))
