@@ -13,10 +13,15 @@ from pyspark.sql import functions as F
 SPACE_AND_TAB = " \t"
 
 
-def strip_field(col: Column, chars: str = SPACE_AND_TAB) -> Column:
-    """Strip ``chars`` at both ends; an empty result becomes null."""
-    stripped = F.btrim(col, F.lit(chars))
-    return F.when(stripped != "", stripped)
+def strip_field(col: Column) -> Column:
+    """Strip spaces and tabs at both ends; an empty result becomes null.
+
+    Fields rarely hold tabs, so the fast space-only ``trim`` handles the
+    common case and the general character-set trim runs only when a tab is
+    present.
+    """
+    stripped = F.when(col.contains("\t"), F.btrim(col, F.lit(SPACE_AND_TAB))).otherwise(F.trim(col))
+    return F.nullif(stripped, F.lit(""))
 
 
 def digits_to_long(col: Column) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from landledger.operators.contracts import SNAPSHOT_DROPPED, SNAPSHOT_REQUIRED, SNAPSHOT_TYPES, coerce, validation_report
 from landledger.sources.bounded import broadcast_if_bounded
-from landledger.sources.fixed_width import parse_fixed_width
+from landledger.sources.fixed_width import parse_fixed_width, spread
 from landledger.sources.manifest import layout_fields, layout_names, manifest_files
 
 VACANCY = "vacancy"
@@ -44,7 +44,7 @@ def snapshot_text(manifests: DataFrame, layouts: DataFrame, lines: DataFrame, da
         fields = layout_fields(layouts, layout)
         these = broadcast_if_bounded(files.filter(F.col("field_reference") == layout)
                                      .select("path", "start_date", "end_date"))
-        joined = lines.join(these, lines["file_path"] == these["path"]).drop("path")
+        joined = spread(lines).join(these, lines["file_path"] == these["path"]).drop("path")
         parts.append(parse_fixed_width(joined, fields, drop=drop, keep=keep))
     if not parts:
         raise ValueError(f"the manifest lists no {dataset!r} files")

@@ -20,8 +20,8 @@ from landledger.sources.manifest import Field, fixed_width_positions
 
 
 def without_carriage_return(line: Column) -> Column:
-    """The line without one trailing carriage return."""
-    return F.regexp_replace(line, r"\r\z", "")
+    """The line without one trailing carriage return (a byte test, no regular expression)."""
+    return F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.char_length(line) - 1)).otherwise(line)
 
 
 def is_blank_line(text: Column) -> Column:
@@ -29,12 +29,38 @@ def is_blank_line(text: Column) -> Column:
     return F.btrim(text, F.lit(" ")) == ""
 
 
-def cut_fields(text: Column, fields: list[Field], drop: tuple[str, ...] = ()) -> list[Column]:
+def cut_field(text: Column, octets: Column, ascii_only: Column, pos: int, width: int) -> Column:
+    """Characters ``pos .. pos+width-1`` of the line.
+
+    Taking a substring of a string counts characters from the start of the
+    line, so cutting many fields costs fields x line length. A line made only
+    of ASCII has one byte per character, so its fields are cut from the UTF-8
+    bytes at fixed offsets instead; other lines keep the character-counting
+    path and their positions stay exact.
+    """
+    return F.when(ascii_only, F.substring(octets, pos, width).cast("string")).otherwise(F.substring(text, pos, width))
+
+
+def cut_fields(text: Column, octets: Column, ascii_only: Column, fields: list[Field],
+               drop: tuple[str, ...] = ()) -> list[Column]:
     """One stripped, null-if-empty text column per kept field."""
-    return [strip_field(F.substring(text, pos, width)).alias(name)
+    return [strip_field(cut_field(text, octets, ascii_only, pos, width)).alias(name)
             for name, pos, width in fixed_width_positions(fields) if name not in drop]
 
 
+def spread(lines: DataFrame, keys: tuple[str, ...] = ("file_path", "line_no")) -> DataFrame:
+    """Hash-spread lines over every core when the scan yields fewer splits than cores.
+
+    Cutting fixed-width fields is CPU-bound; a file stored as a few large row
+    groups would otherwise be parsed by a few tasks. On a cluster reading many
+    files the scan already has more splits than cores and nothing is added.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores, *keys)
+
+
 def parse_fixed_width(lines: DataFrame, fields: list[Field], drop: tuple[str, ...] = (),
                       keep: tuple[str, ...] = ()) -> DataFrame:
     """Cut every non-blank line of ``lines`` into the text fields of one layout.
@@ -43,9 +69,12 @@ def parse_fixed_width(lines: DataFrame, fields: list[Field], drop: tuple[str, ..
     carried through unchanged after the fields.
     """
     text = without_carriage_return(F.col("line"))
-    return (lines.withColumn("line", text)
-            .filter(~is_blank_line(F.col("line")))
-            .select(*cut_fields(F.col("line"), fields, drop), *[F.col(c) for c in keep]))
+    prepared = (lines.withColumn("line", text)
+                .filter(~is_blank_line(F.col("line")))
+                .withColumn("_octets", F.col("line").cast("binary"))
+                .withColumn("_ascii", F.octet_length(F.col("line")) == F.length(F.col("line"))))
+    return prepared.select(*cut_fields(F.col("line"), F.col("_octets"), F.col("_ascii"), fields, drop),
+                           *[F.col(c) for c in keep])
 
 
 def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
