@@ -51,11 +51,22 @@ def convert(col: Column, type_name: str) -> Column:
     return col
 
 
+def convert_sql(name: str, type_name: str) -> str:
+    """SQL converting one stripped text field to its contract type (the same rules as ``convert``)."""
+    c = f"`{name}`"
+    if type_name == "bigint":
+        return f"CASE WHEN {c} RLIKE '^[0-9]+$' THEN try_cast({c} AS BIGINT) END"
+    if type_name == "date":
+        return (f"CASE WHEN {c} RLIKE '^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}$' AND substring({c}, 7, 4) <> '0000' "
+                f"THEN try_to_date({c}, 'MM/dd/yyyy') END")
+    return c
+
+
 def coerce(text_df: DataFrame, types: dict[str, str], passthrough: tuple[str, ...] = ()) -> DataFrame:
     """Convert the text columns of ``text_df`` to their contract types, keeping column order."""
-    cols = [F.col(c) if c in passthrough else convert(F.col(c), types.get(c, "string")).alias(c)
-            for c in text_df.columns]
-    return text_df.select(*cols)
+    exprs = [f"`{c}`" if c in passthrough else f"{convert_sql(c, types.get(c, 'string'))} AS `{c}`"
+             for c in text_df.columns]
+    return text_df.selectExpr(*exprs)
 
 
 @dataclass(frozen=True)

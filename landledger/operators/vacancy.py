@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landledger.sources.bounded import broadcast_if_bounded
+from landledger.sources.bounded import broadcast_if_bounded, scalar
 
 VACANT = "Y"
 SENTINEL_KEY = 0
@@ -44,8 +44,7 @@ def latest_period(periods: DataFrame) -> tuple:
     Read on the driver from the small manifest (two scalars), then used as
     literals so the filters that use them push down.
     """
-    row = periods.agg(F.max("start_date").alias("s"), F.max("end_date").alias("e")).collect()[0]
-    return row["s"], row["e"]
+    return scalar(periods.agg(F.max("start_date").alias("s"), F.max("end_date").alias("e")))
 
 
 def key_periods(panel: DataFrame, extra: dict | None = None) -> DataFrame:

@@ -417,3 +417,27 @@ def sale_price_model(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated prices of recent sales from location, property class and date."""
     from landledger.operators.models import sale_price_model as _model
     return _model(load_sales(spark, folder))
+
+
+# Data quality.
+
+def file_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-file quality profile of the vacancy snapshot files."""
+    from landledger.operators.quality import file_profile as _profile
+    from landledger.sources.manifest import layout_fields, manifest_files
+    i = Inputs(spark, folder)
+    files = manifest_files(i.manifests, "vacancy")
+    layout = [r[0] for r in files.select("field_reference").distinct().collect()][0]
+    return _profile(files, i.snapshot_lines, layout_fields(i.layouts, layout))
+
+
+def duplicate_quarter_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Address keys occurring more than once in one quarter, and whether the repeats agree."""
+    from landledger.operators.quality import duplicate_quarter_keys as _dups
+    return _dups(Inputs(spark, folder).panel())
+
+
+def address_field_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Address keys whose address fields disagree across quarters."""
+    from landledger.operators.quality import address_field_conflicts as _conflicts
+    return _conflicts(Inputs(spark, folder).panel())

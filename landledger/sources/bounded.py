@@ -4,6 +4,10 @@ Manifests and layouts are configuration: a few dozen rows that say which files
 to read and how. They are broadcast to every task, or read on the driver to
 build one ``select``. Both are only safe while the table stays small, so the
 size is checked first and a clear error (or a shuffle join) is used beyond it.
+
+The checks and configuration reads are remembered per session by the plan's
+semantic hash (same files, same filters), so building the same query again
+does not run them again.
 """
 
 from __future__ import annotations
@@ -14,17 +18,26 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 100_000
 MAX_CONFIG_ROWS = 10_000
 
+_seen: dict = {}
+
 
 class TooLargeError(ValueError):
     """A table expected to be small exceeded its row bound."""
 
 
+def _memo_key(df: DataFrame, kind: str, bound: int) -> tuple:
+    return (id(df.sparkSession), kind, bound, df.semanticHash())
+
+
 def collect_bounded(df: DataFrame, max_rows: int = MAX_CONFIG_ROWS, what: str = "table") -> list:
     """Collect a configuration table, refusing one with more than ``max_rows`` rows."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise TooLargeError(f"{what} has more than {max_rows} rows; it is read as configuration")
-    return rows
+    key = _memo_key(df, "collect", max_rows)
+    if key not in _seen:
+        rows = df.limit(max_rows + 1).collect()
+        if len(rows) > max_rows:
+            raise TooLargeError(f"{what} has more than {max_rows} rows; it is read as configuration")
+        _seen[key] = rows
+    return _seen[key]
 
 
 def broadcast_if_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -32,5 +45,15 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
 
     The count runs over a ``limit`` so a large table costs one bounded scan.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = _memo_key(df, "count", max_rows)
+    if key not in _seen:
+        _seen[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _seen[key] else df
+
+
+def scalar(df: DataFrame):
+    """The single value of a one-row, one-column configuration aggregate (for example the latest period)."""
+    key = _memo_key(df, "scalar", 1)
+    if key not in _seen:
+        _seen[key] = tuple(df.collect()[0])
+    return _seen[key]

@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landledger.functions.text import strip_field
 from landledger.sources.manifest import Field, fixed_width_positions
 
 
@@ -29,22 +28,25 @@ def is_blank_line(text: Column) -> Column:
     return F.btrim(text, F.lit(" ")) == ""
 
 
-def cut_field(text: Column, octets: Column, ascii_only: Column, pos: int, width: int) -> Column:
-    """Characters ``pos .. pos+width-1`` of the line.
+def cut_field_sql(pos: int, width: int, text: str = "line", octets: str = "_octets", ascii_only: str = "_ascii") -> str:
+    """SQL for characters ``pos .. pos+width-1`` of the line, stripped of spaces and tabs, '' as null.
 
     Taking a substring of a string counts characters from the start of the
     line, so cutting many fields costs fields x line length. A line made only
     of ASCII has one byte per character, so its fields are cut from the UTF-8
     bytes at fixed offsets instead; other lines keep the character-counting
-    path and their positions stay exact.
+    path and their positions stay exact. Fields rarely hold tabs, so the fast
+    space-only ``trim`` handles the common case.
     """
-    return F.when(ascii_only, F.substring(octets, pos, width).cast("string")).otherwise(F.substring(text, pos, width))
+    cut = (f"CASE WHEN {ascii_only} THEN CAST(substring({octets}, {pos}, {width}) AS STRING) "
+           f"ELSE substring({text}, {pos}, {width}) END")
+    return (f"nullif(CASE WHEN contains({cut}, char(9)) THEN btrim({cut}, concat(' ', char(9))) "
+            f"ELSE trim({cut}) END, '')")
 
 
-def cut_fields(text: Column, octets: Column, ascii_only: Column, fields: list[Field],
-               drop: tuple[str, ...] = ()) -> list[Column]:
-    """One stripped, null-if-empty text column per kept field."""
-    return [strip_field(cut_field(text, octets, ascii_only, pos, width)).alias(name)
+def cut_fields_sql(fields: list[Field], drop: tuple[str, ...] = ()) -> list[str]:
+    """One SQL expression per kept field, aliased to the field's name."""
+    return [f"{cut_field_sql(pos, width)} AS `{name}`"
             for name, pos, width in fixed_width_positions(fields) if name not in drop]
 
 
@@ -71,10 +73,9 @@ def parse_fixed_width(lines: DataFrame, fields: list[Field], drop: tuple[str, ..
     text = without_carriage_return(F.col("line"))
     prepared = (lines.withColumn("line", text)
                 .filter(~is_blank_line(F.col("line")))
-                .withColumn("_octets", F.col("line").cast("binary"))
-                .withColumn("_ascii", F.octet_length(F.col("line")) == F.length(F.col("line"))))
-    return prepared.select(*cut_fields(F.col("line"), F.col("_octets"), F.col("_ascii"), fields, drop),
-                           *[F.col(c) for c in keep])
+                .withColumns({"_octets": F.col("line").cast("binary"),
+                              "_ascii": F.octet_length(F.col("line")) == F.length(F.col("line"))}))
+    return prepared.selectExpr(*cut_fields_sql(fields, drop), *[f"`{c}`" for c in keep])
 
 
 def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
