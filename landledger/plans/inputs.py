@@ -59,14 +59,46 @@ class Inputs:
     def address_points(self) -> DataFrame:
         return self.table("address_points")
 
+    def shared(self, name: str, build) -> DataFrame:
+        """A DataFrame that several branches of one plan read, materialised once.
+
+        Branches that prune different columns cannot reuse each other's
+        shuffles, so without this the lines would be parsed once per branch.
+        The result is written with a reliable checkpoint to the session's
+        shared checkpoint folder (lineage is cut, and a lost executor does not
+        lose it); without a checkpoint folder the plan is left as is.
+        """
+        key = f"_shared_{name}"
+        if key not in self.__dict__:
+            df = build()
+            if self.spark.sparkContext.getCheckpointDir():
+                df = df.checkpoint(eager=True)
+            self.__dict__[key] = df
+        return self.__dict__[key]
+
     def panel(self, lineage: bool = False) -> DataFrame:
-        return snapshot_panel(self.manifests, self.layouts, self.snapshot_lines, lineage=lineage)
+        """The typed panel; built once per ``Inputs`` so every use shares one plan."""
+        key = "_panel_lineage" if lineage else "_panel"
+        if key not in self.__dict__:
+            self.__dict__[key] = snapshot_panel(self.manifests, self.layouts, self.snapshot_lines, lineage=lineage)
+        return self.__dict__[key]
 
     def unique_addresses(self) -> DataFrame:
-        return collapse_entities(self.panel())
+        if "_unique" not in self.__dict__:
+            self.__dict__["_unique"] = collapse_entities(self.panel())
+        return self.__dict__["_unique"]
 
     def spells(self) -> DataFrame:
-        return collapse_spells(self.panel())
+        if "_spells" not in self.__dict__:
+            self.__dict__["_spells"] = collapse_spells(self.panel())
+        return self.__dict__["_spells"]
+
+    def sales(self) -> DataFrame:
+        """Typed sales rows of every manifest-listed export."""
+        if "_sales" not in self.__dict__:
+            from landledger.operators.sales import load_sales
+            self.__dict__["_sales"] = load_sales(self.manifests, self.layouts, self.sales_lines)
+        return self.__dict__["_sales"]
 
 
 def main_city_addresses(addresses: DataFrame, city: str) -> DataFrame:

@@ -62,18 +62,26 @@ def normalize_parcels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def link_inputs(i: Inputs, city: str = MAIN_CITY) -> tuple[DataFrame, DataFrame]:
-    addresses = linkage.normalize_addresses(main_city_addresses(i.unique_addresses(), city))
-    return addresses, linkage.normalize_parcels(i.parcels)
+    """Normalised main-city addresses and parcels, each materialised once (the link reads both twice)."""
+    addresses = i.shared("link_addresses", lambda: linkage.normalize_addresses(
+        main_city_addresses(i.unique_addresses(), city)))
+    return addresses, i.shared("link_parcels", lambda: linkage.normalize_parcels(i.parcels))
+
+
+def _link(i: Inputs) -> DataFrame:
+    if "_link" not in i.__dict__:
+        i.__dict__["_link"] = linkage.link(*link_inputs(i))
+    return i.__dict__["_link"]
 
 
 def parcel_link(spark: SparkSession, folder: str) -> DataFrame:
     """The main city's addresses reconciled with all parcels, leftovers of both sides kept."""
-    return linkage.link(*link_inputs(Inputs(spark, folder)))
+    return _link(Inputs(spark, folder))
 
 
 def link_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Matched, unmatched-address and unmatched-parcel counts of the link."""
-    return linkage.link_summary(parcel_link(spark, folder))
+    return linkage.link_summary(_link(Inputs(spark, folder)))
 
 
 def parcels_sharing_address(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,8 +156,7 @@ def zip_centroids(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Typed sales rows of every manifest-listed export (the target starts empty)."""
-    i = Inputs(spark, folder)
-    return sales.load_sales(i.manifests, i.layouts, i.sales_lines)
+    return Inputs(spark, folder).sales()
 
 
 def sales_validation_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,32 +167,33 @@ def sales_validation_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_by_year_neighborhood(spark: SparkSession, folder: str) -> DataFrame:
     """Sales volume and price summary per sale year and neighborhood."""
-    return sales.by_year_neighborhood(load_sales(spark, folder))
+    return sales.by_year_neighborhood(Inputs(spark, folder).sales())
 
 
 def sale_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quartiles of positive sale prices per year."""
-    return sales.price_quantiles(load_sales(spark, folder))
+    return sales.price_quantiles(Inputs(spark, folder).sales())
 
 
 def repeat_sales_price_change(spark: SparkSession, folder: str) -> DataFrame:
     """Each repeat sale of a parcel with its previous sale and the price change."""
-    return sales.repeat_sales(load_sales(spark, folder))
+    return sales.repeat_sales(Inputs(spark, folder).sales())
 
 
 def duplicate_sales_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Sales rows the export repeats exactly, with their number of copies."""
-    return sales.duplicate_rows(load_sales(spark, folder))
+    return sales.duplicate_rows(Inputs(spark, folder).sales())
 
 
 def sales_outside_period(spark: SparkSession, folder: str) -> DataFrame:
     """Sales dated outside the period their file covers."""
-    return sales.outside_period(load_sales(spark, folder))
+    return sales.outside_period(Inputs(spark, folder).sales())
 
 
 def unlinked_sales_parcels(spark: SparkSession, folder: str) -> DataFrame:
     """Sales parcel ids missing from the roll, with a candidate when only trailing periods differ."""
-    return sales.unlinked_parcels(load_sales(spark, folder), Inputs(spark, folder).parcels)
+    i = Inputs(spark, folder)
+    return sales.unlinked_parcels(i.sales(), i.parcels)
 
 
 # Vacancy analytics.
@@ -311,37 +319,43 @@ def dedupe_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 # Link-derived, spatial and graph questions.
 
-def _matches(spark: SparkSession, folder: str) -> DataFrame:
-    return parcel_link(spark, folder).filter(F.col("match_score").isNotNull())
+def _matches(i: Inputs) -> DataFrame:
+    return _link(i).filter(F.col("match_score").isNotNull())
+
+
+def _status(i: Inputs) -> DataFrame:
+    return vac.current_status(i.panel(), _periods(i))
 
 
 def sales_at_vacant_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """Sales joined through the parcel link to the address state on the sale date."""
     i = Inputs(spark, folder)
-    return vac.sales_at_vacant(load_sales(spark, folder), _matches(spark, folder), i.spells())
+    return vac.sales_at_vacant(i.sales(), _matches(i), i.spells())
 
 
 def parcel_current_vacancy(spark: SparkSession, folder: str) -> DataFrame:
     """Per linked parcel: its addresses, those in the latest snapshot, and those vacant there."""
-    return vac.parcel_current_vacancy(_matches(spark, folder), current_vacancy_status(spark, folder))
+    i = Inputs(spark, folder)
+    return vac.parcel_current_vacancy(_matches(i), _status(i))
 
 
 def vacancy_grid_density(spark: SparkSession, folder: str) -> DataFrame:
     """Located and currently vacant addresses per 0.01-degree grid cell."""
     i = Inputs(spark, folder)
-    return spatial.grid_density(spatial.key_points(i.geocodes), current_vacancy_status(spark, folder))
+    return spatial.grid_density(spatial.key_points(i.geocodes), _status(i))
 
 
 def vacant_neighbors_within_radius(spark: SparkSession, folder: str) -> DataFrame:
     """For each currently vacant located address: located and vacant addresses within 200 m."""
     i = Inputs(spark, folder)
-    return spatial.neighbours_within(spatial.key_points(i.geocodes), current_vacancy_status(spark, folder), 200.0)
+    return spatial.neighbours_within(spatial.key_points(i.geocodes), _status(i), 200.0)
 
 
 def fuzzy_street_match_unlinked(spark: SparkSession, folder: str) -> DataFrame:
     """Second-pass link of unmatched addresses to parcels within two edits of the street name."""
-    unmatched = parcel_link(spark, folder).filter(F.col("parcel_id").isNull())
-    return linkage.fuzzy_street_matches(unmatched, linkage.normalize_parcels(Inputs(spark, folder).parcels))
+    i = Inputs(spark, folder)
+    unmatched = _link(i).filter(F.col("parcel_id").isNull())
+    return linkage.fuzzy_street_matches(unmatched, linkage.normalize_parcels(i.parcels))
 
 
 def address_parcel_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -416,7 +430,7 @@ def vacancy_next_quarter_model(spark: SparkSession, folder: str) -> DataFrame:
 def sale_price_model(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated prices of recent sales from location, property class and date."""
     from landledger.operators.models import sale_price_model as _model
-    return _model(load_sales(spark, folder))
+    return _model(Inputs(spark, folder).sales())
 
 
 # Data quality.
