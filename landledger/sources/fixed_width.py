@@ -46,7 +46,7 @@ def cut_field_sql(pos: int, width: int, text: str = "line", octets: str = "_octe
 
 def cut_fields_sql(fields: list[Field], drop: tuple[str, ...] = ()) -> list[str]:
     """One SQL expression per kept field, aliased to the field's name."""
-    return [f"{cut_field_sql(pos, width)} AS `{name}`"
+    return [(f"{cut_field_sql(pos, width)} AS `{name}`" if width is not None else f"CAST(NULL AS STRING) AS `{name}`")
             for name, pos, width in fixed_width_positions(fields) if name not in drop]
 
 

@@ -55,12 +55,15 @@ def layout_fields(layouts: DataFrame, layout: str) -> list[Field]:
     return fields
 
 
-def fixed_width_positions(fields: list[Field]) -> list[tuple[str, int, int]]:
-    """``(name, 1-based start, width)`` for each field, from cumulative widths."""
+def fixed_width_positions(fields: list[Field]) -> list[tuple[str, int, int | None]]:
+    """``(name, 1-based start, width)`` for each field, from cumulative widths.
+
+    A field whose width is missing takes no characters and reads as null
+    (width None); the fields after it keep their cumulative positions.
+    """
     out, pos = [], 1
     for f in fields:
-        if f.width is None:
-            raise ValueError(f"field {f.name!r} has no width; the layout is not fixed-width")
-        out.append((f.name, pos, int(f.width)))
-        pos += int(f.width)
+        width = None if f.width is None else int(f.width)
+        out.append((f.name, pos, width))
+        pos += width or 0
     return out
