@@ -5,13 +5,17 @@ manifest and layouts are static. Each micro-batch is parsed with the same
 operators as the batch jobs and merged into state tables that hold partial
 aggregates, so the final tables equal the batch results over the whole input:
 
-* spells: state is one row per (key, date, state) with partial aggregates;
-  a batch merges its groups and recomputes spells of the keys it touched;
-* vacancy counts: state is one row per (period, key) with "any vacant";
-  the periods a batch touched get new counts;
-* geocodes: state is the per-key collapsed address; keys whose collapse
-  changed are geocoded again and upserted, keys already in the given target
+* spells: state is per (key, date, state) partial aggregates; a batch
+  appends its own and recomputes the spells of the keys it touched from
+  their state rows alone;
+* vacancy counts: state is per (period, key) "any vacant"; the periods a
+  batch touched get new counts;
+* geocodes: state is per-key partial collapses; keys a batch touched are
+  collapsed again, geocoded and upserted, keys already in the given target
   are never touched;
+
+State tables are append-only, so a batch writes only its own partial
+aggregates; reading a touched key's state is a semi-join filter over them.
 * sales: data lines wait in a holding table until their file's header has
   arrived, then are typed and appended once.
 """
@@ -56,13 +60,11 @@ def stream_spells(spark: SparkSession, lines: DataFrame, manifests: DataFrame, l
         panel = snapshot_panel(manifests, layouts, batch)
         groups = state_groups(panel)
         if not applied(store, "spell_groups", batch_id):
-            old = store.read("spell_groups")
-            merged = merge_state_groups(groups if old is None else old.unionByName(groups))
-            store.replace("spell_groups", merged, {BATCH: batch_id})
+            store.append("spell_groups", groups, {BATCH: batch_id})
         if not applied(store, "spells", batch_id):
             touched = _touched(panel)
-            all_groups = store.read("spell_groups")
-            fresh = spells_from_groups(_only(all_groups, touched), null_state_of(panel))
+            mine = merge_state_groups(_only(store.read("spell_groups"), touched))
+            fresh = spells_from_groups(mine, null_state_of(panel))
             old = store.read("spells")
             kept = _except(old, touched) if old is not None else None
             store.replace("spells", fresh if kept is None else kept.unionByName(fresh), {BATCH: batch_id})
@@ -80,13 +82,11 @@ def stream_vacancy_counts(spark: SparkSession, lines: DataFrame, manifests: Data
         panel = snapshot_panel(manifests, layouts, batch).filter(F.col("address_key").isNotNull())
         kp = panel.groupBy("start_date", "address_key").agg(F.max(is_vacant()).alias("vacant"))
         if not applied(store, "key_periods", batch_id):
-            old = store.read("key_periods")
-            both = kp if old is None else old.unionByName(kp)
-            store.replace("key_periods", both.groupBy("start_date", "address_key").agg(F.max("vacant").alias("vacant")),
-                          {BATCH: batch_id})
+            store.append("key_periods", kp, {BATCH: batch_id})
         if not applied(store, "vacancy_counts", batch_id):
             touched = kp.select("start_date").distinct()
-            state = store.read("key_periods").join(touched, "start_date", "left_semi")
+            state = (store.read("key_periods").join(touched, "start_date", "left_semi")
+                     .groupBy("start_date", "address_key").agg(F.max("vacant").alias("vacant")))
             fresh = (state.groupBy("start_date").agg(F.count(F.lit(1)).alias("addresses"),
                                                      F.count_if("vacant").cast("bigint").alias("vacant"))
                      .join(periods, "start_date")
@@ -111,11 +111,9 @@ def stream_geocodes(spark: SparkSession, lines: DataFrame, manifests: DataFrame,
         partial = collapse_entities(panel)
         touched = _touched(partial)
         if not applied(store, "collapsed", batch_id):
-            old = store.read("collapsed")
-            both = partial if old is None else old.unionByName(partial)
-            store.replace("collapsed", collapse_entities(both), {BATCH: batch_id})
+            store.append("collapsed", partial, {BATCH: batch_id})
         if not applied(store, "stream_geocodes", batch_id):
-            current = _only(store.read("collapsed"), touched)
+            current = collapse_entities(_only(store.read("collapsed"), touched))
             candidates = geo.geocodable(current).join(done_keys, F.col("address_key") == F.col("_gk"), "left_anti")
             fresh = geo.resolve(candidates, cache, points)
             old = store.read("stream_geocodes")
