@@ -1,0 +1,24 @@
+"""Intermediate tables in the folder that the driver and all executors share.
+
+The folder comes from the session: ``spark.checkpoint.dir``, else the SQL
+warehouse. A stored table cuts the lineage and outlives lost executors.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A path below the shared folder that no other run uses."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once and return it as read back."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
