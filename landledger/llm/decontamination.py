@@ -37,13 +37,14 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(lowered, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
-def _hash(words: str, start: Column, width: int) -> Column:
-    return F.xxhash64(F.lit(width), *[F.get(words, start + k) for k in range(width)])
+def _hash(start: Column, width: int) -> Column:
+    """One hash for the shingle that starts at a place of the word hashes ``w``."""
+    return F.xxhash64(F.lit(width), *[F.get("w", start + k) for k in range(width)])
 
 
 def _shingle_hashes(width: int) -> Column:
     """For each word of ``w``, the hash of the shingle that starts there."""
-    return F.transform("w", lambda _word, i: _hash("w", i, width))
+    return F.transform("w", lambda _word, i: _hash(i, width))
 
 
 def item_windows(items: DataFrame, id_column: str = "item_id", text_column: str = "text") -> DataFrame:
@@ -57,9 +58,10 @@ def _window_shingles(windows: DataFrame) -> DataFrame:
     """Each distinct window's shingles (as hashes) with their places in it."""
     found = None
     for width in range(1, SHINGLE + 1):  # shingles have SHINGLE words, or all words of a shorter window
-        some = windows.filter(F.least(F.size("window"), F.lit(SHINGLE)) == width).select("window").distinct()
+        some = (windows.filter(F.least(F.size("window"), F.lit(SHINGLE)) == width).select("window").distinct()
+                .withColumn("w", F.transform("window", lambda word: F.xxhash64(word))))
         places = F.explode(F.sequence(F.lit(0), F.size("window") - width))
-        part = some.select("window", F.lit(width).alias("width"), places.alias("place")).withColumn("shingle", _hash("window", F.col("place"), width))
+        part = some.select("window", F.lit(width).alias("width"), places.alias("place")).withColumn("shingle", _hash(F.col("place"), width)).drop("w")
         found = part if found is None else found.union(part)
     return found
 
@@ -72,7 +74,7 @@ def _shingle_places(docs: DataFrame, shingles: DataFrame, id_column: str, text_c
     widths = sorted(r[0] for r in shingles.select("width").distinct().collect()) or [SHINGLE]  # at most SHINGLE values
     marker = docs.sparkSession.range(1).select(F.lit(0).cast("long").alias("shingle"))
     wanted = stored(shingles.select("shingle").union(marker).distinct().coalesce(1), "benchmark-shingles")
-    text = docs.select(F.col(id_column).alias("doc"), F.xxhash64(id_column, text_column).alias("key"), _words(F.col(text_column)).alias("w"))
+    text = docs.select(F.col(id_column).alias("doc"), F.xxhash64(id_column, text_column).alias("key"), F.transform(_words(F.col(text_column)), lambda word: F.xxhash64(word)).alias("w"))
     found = None
     for width in widths:
         hashes = _shingle_hashes(width)
