@@ -1,9 +1,7 @@
 """Where jobs keep intermediate and published tables: the cluster's shared checkpoint folder.
 
-The folder comes from the session (``spark.checkpoint.dir`` or the context's
-checkpoint directory), which a cluster points at shared storage. Jobs never
-fall back to a machine-local folder: without the setting they stop with a
-clear error.
+The folder comes from the session: its checkpoint folder, else one below the
+SQL warehouse. A cluster keeps both on storage that all machines share.
 """
 
 from __future__ import annotations
@@ -14,14 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; where none is set, one below its SQL warehouse."""
     d = spark.sparkContext.getCheckpointDir()
     if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-        if d:
-            spark.sparkContext.setCheckpointDir(d)
-            d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder; jobs keep their tables there")
+        d = spark.conf.get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
+        spark.sparkContext.setCheckpointDir(d)
+        d = spark.sparkContext.getCheckpointDir()
     return d
 
 
