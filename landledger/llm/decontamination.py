@@ -61,7 +61,7 @@ def _window_shingles(windows: DataFrame) -> DataFrame:
         some = (windows.filter(F.least(F.size("window"), F.lit(SHINGLE)) == width).select("window").distinct()
                 .withColumn("w", F.transform("window", lambda word: F.xxhash64(word))))
         places = F.explode(F.sequence(F.lit(0), F.size("window") - width))
-        part = some.select("window", F.lit(width).alias("width"), places.alias("place")).withColumn("shingle", _hash(F.col("place"), width)).drop("w")
+        part = some.select("window", "w", F.lit(width).alias("width"), places.alias("place")).withColumn("shingle", _hash(F.col("place"), width)).drop("w")
         found = part if found is None else found.union(part)
     return found
 
