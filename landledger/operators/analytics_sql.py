@@ -4,7 +4,7 @@ Each constant states, over the raw input tables, what the Spark query of the
 same name returns; the tests run both and compare the rows.
 """
 
-from landledger.operators.panel_sql import ADDRESS_SPELLS_SQL, PANEL_SQL, UNIQUE_ADDRESSES_SQL
+from landledger.operators.panel_sql import PANEL_SQL, UNIQUE_ADDRESSES_SQL
 
 _PERIODS = "(SELECT DISTINCT start_date, end_date FROM manifests WHERE dataset = 'vacancy')"
 _KEY_PERIODS = f"""(SELECT start_date, address_key,
@@ -91,14 +91,15 @@ FROM span s JOIN {_PERIODS} p ON p.start_date > s.f AND p.start_date < s.l
 WHERE NOT EXISTS (SELECT 1 FROM kp WHERE kp.address_key = s.address_key AND kp.start_date = p.start_date)
 """
 
-ADDRESS_STATE_AS_OF_SQL = f"""
+# The next statements read the spells as a view of that name.
+ADDRESS_STATE_AS_OF_SQL = """
 SELECT address_key, start_date, end_date, address_vacancy_indicator, general_nostat_indicator, record_type_code
-FROM ({ADDRESS_SPELLS_SQL})
+FROM spells
 WHERE address_key IS NOT NULL AND start_date <= DATE '2023-06-30' AND end_date >= DATE '2023-06-30'
 """
 
 _SPELL_QUARTERS = f"""(SELECT s.*, (SELECT count(*) FROM {_PERIODS} p WHERE p.start_date BETWEEN s.start_date AND s.end_date) AS quarters
-   FROM ({ADDRESS_SPELLS_SQL}) s)"""
+   FROM spells s)"""
 
 VACANT_SPELL_LENGTHS_SQL = f"""
 SELECT CAST(quarters AS INTEGER) AS length_quarters, count(*) AS n_spells,

@@ -176,8 +176,7 @@ def fuzzy_street_matches(unmatched: DataFrame, parcels_norm: DataFrame, max_edit
                        F.col("_b.distance").cast("int").alias("distance"))
 
 
-def connected_clusters(addresses_norm: DataFrame, parcels_norm: DataFrame, checkpoint=None,
-                       max_rounds: int = 100) -> DataFrame:
+def connected_clusters(addresses_norm: DataFrame, parcels_norm: DataFrame, checkpoint=None) -> DataFrame:
     """Connected components of addresses and parcels joined by any candidate component match.
 
     Every (address, parcel) pair that matches on number, direction and name
@@ -186,7 +185,8 @@ def connected_clusters(addresses_norm: DataFrame, parcels_norm: DataFrame, check
     while the edge count stays linear. Only hubs with at least one address and
     one parcel carry edges. Components are found by min-label propagation
     between hubs and parcel ids (labels are parcel ids, so the final label is
-    the component's lowest parcel id), one pair of aggregations per round.
+    the component's lowest parcel id), one pair of aggregations per round,
+    until no label changes.
     ``checkpoint`` (a callable DataFrame -> DataFrame) cuts the lineage each
     round; it is required for long chains on a cluster.
     """
@@ -197,7 +197,7 @@ def connected_clusters(addresses_norm: DataFrame, parcels_norm: DataFrame, check
     live = a.select("hub").distinct().join(p.select("hub").distinct(), "hub")
     edges = p.join(live, "hub")
     labels = edges.groupBy("parcel_id").agg(F.min("parcel_id").alias("label"))
-    for _ in range(max_rounds):
+    while True:
         hub_label = edges.join(labels, "parcel_id").groupBy("hub").agg(F.min("label").alias("label"))
         new = edges.join(hub_label, "hub").groupBy("parcel_id").agg(F.min("label").alias("label"))
         if checkpoint is not None:

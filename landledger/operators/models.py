@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landledger.operators.vacancy import SENTINEL_KEY, is_vacant, period_index
-from landledger.sources.bounded import broadcast_if_bounded, scalar
 
 VACANCY_FEATURES = ["vacant_now", "vacant_prev", "vacant_streak", "vacant_share", "periods_seen",
                     "nostat_vacant_now", "general_nostat_now", "throwback_now", "drop_now"]
@@ -27,7 +26,7 @@ def vacancy_history_features(panel: DataFrame, periods: DataFrame) -> DataFrame:
     The panel is first reduced to one row per key and period, so each key's
     window holds at most one row per manifest period.
     """
-    idx = broadcast_if_bounded(period_index(periods).select("start_date", "period_no"))
+    idx = (period_index(periods).select("start_date", "period_no"))
     def flag(c):
         return F.max(F.coalesce(F.col(c) == "Y", F.lit(False)).cast("int"))
     kp = (panel.filter(F.col("address_key").isNotNull() & (F.col("address_key") != SENTINEL_KEY))
@@ -58,7 +57,7 @@ def vacancy_next_quarter(panel: DataFrame, periods: DataFrame) -> DataFrame:
     come from the second-latest period only.
     """
     feats = vacancy_history_features(panel, periods)
-    latest_no = scalar(period_index(periods).agg(F.max("period_no")))[0]
+    latest_no = period_index(periods).agg(F.max("period_no")).first()[0]
     labels = feats.select("address_key", F.col("period_no").alias("next_period_no"), F.col("vacant_now").alias("label"))
     train = (feats.filter(F.col("next_period_no") < latest_no)
              .join(labels, ["address_key", "next_period_no"]).withColumn("label", F.col("label").cast("double")))

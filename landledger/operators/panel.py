@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landledger.operators.contracts import SNAPSHOT_DROPPED, SNAPSHOT_REQUIRED, SNAPSHOT_TYPES, coerce, validation_report
-from landledger.sources.bounded import broadcast_if_bounded
-from landledger.sources.fixed_width import parse_fixed_width, spread
+from landledger.sources.fixed_width import parse_fixed_width
 from landledger.sources.manifest import layout_fields, layout_names, manifest_files
 
 VACANCY = "vacancy"
@@ -35,16 +34,17 @@ def snapshot_text(manifests: DataFrame, layouts: DataFrame, lines: DataFrame, da
     period is listed there, for incremental loads.
     """
     files = manifest_files(manifests, dataset)
+    layout_list = layout_names(files)  # of all files, so that a panel without new files still has its columns
     if skip_periods is not None:
         files = files.join(skip_periods.select("start_date", "end_date").distinct(), ["start_date", "end_date"],
                            "left_anti")
     keep = ("start_date", "end_date") + (LINEAGE if lineage else ())
     parts = []
-    for layout in layout_names(files):
+    for layout in layout_list:
         fields = layout_fields(layouts, layout)
-        these = broadcast_if_bounded(files.filter(F.col("field_reference") == layout)
+        these = (files.filter(F.col("field_reference") == layout)
                                      .select("path", "start_date", "end_date"))
-        joined = spread(lines).join(these, lines["file_path"] == these["path"]).drop("path")
+        joined = lines.join(these, lines["file_path"] == these["path"]).drop("path")
         parts.append(parse_fixed_width(joined, fields, drop=drop, keep=keep))
     if not parts:
         raise ValueError(f"the manifest lists no {dataset!r} files")

@@ -62,34 +62,3 @@ SELECT {KEY}, min(start_date) AS start_date, max(end_date) AS end_date,
        {", ".join(f"min({c}) AS {c}" for c in ADDRESS_COLUMNS)}
 FROM ({PANEL_SQL}) GROUP BY {KEY}
 """
-
-_ORDER = "start_date, " + ", ".join(f"{c} NULLS FIRST" for c in TRACKED_COLUMNS)
-_CHANGED = " OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in TRACKED_COLUMNS)
-
-# Row-level gaps and islands, written the direct way with LAG and a RANGE running sum.
-STATE_CHANGE_FLAGS_SQL = f"""
-WITH flagged AS (
-  SELECT *, CAST(CASE WHEN {_CHANGED} THEN 1 ELSE 0 END AS INTEGER) AS state_changed
-  FROM ({PANEL_SQL})
-  WINDOW w AS (PARTITION BY {KEY} ORDER BY {_ORDER})
-)
-SELECT {KEY}, start_date, {", ".join(TRACKED_COLUMNS)}, state_changed,
-       CAST(sum(state_changed) OVER (PARTITION BY {KEY} ORDER BY start_date
-            RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS island
-FROM flagged
-"""
-
-ADDRESS_SPELLS_SQL = f"""
-WITH flagged AS (
-  SELECT *, CAST(CASE WHEN {_CHANGED} THEN 1 ELSE 0 END AS INTEGER) AS state_changed
-  FROM ({PANEL_SQL})
-  WINDOW w AS (PARTITION BY {KEY} ORDER BY {_ORDER})
-), islands AS (
-  SELECT *, sum(state_changed) OVER (PARTITION BY {KEY} ORDER BY start_date
-            RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS island
-  FROM flagged
-)
-SELECT {KEY}, min(start_date) AS start_date, max(end_date) AS end_date,
-       {", ".join(f"min({c}) AS {c}" for c in ADDRESS_COLUMNS + TRACKED_COLUMNS + CARRIED_COLUMNS)}
-FROM islands GROUP BY {KEY}, island
-"""

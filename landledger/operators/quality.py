@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landledger.operators.history import ADDRESS_COLUMNS
-from landledger.sources.bounded import broadcast_if_bounded
 from landledger.sources.fixed_width import is_blank_line, without_carriage_return
 from landledger.sources.manifest import Field, fixed_width_positions
 
@@ -26,7 +25,7 @@ def file_profile(manifests_files: DataFrame, lines: DataFrame, fields: list[Fiel
     kp, kw = pos["address_key"]
     vp, vw = pos["address_vacancy_indicator"]
     text = without_carriage_return(F.col("line"))
-    files = broadcast_if_bounded(manifests_files.select("path", "start_date"))
+    files = (manifests_files.select("path", "start_date"))
     facts = (lines.join(files, lines["file_path"] == files["path"])
              .select("file_path", text.alias("t"))
              .withColumn("blank", is_blank_line(F.col("t")))

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landledger.functions.text import decimal_text, integer_text_to_long, iso_date, number_text
-from landledger.sources.bounded import broadcast_if_bounded
 from landledger.sources.delimited import field_by_name, with_headers
 from landledger.sources.manifest import layout_fields, layout_names, manifest_files
 
@@ -62,7 +61,7 @@ def parsed_sales_lines(manifests: DataFrame, layouts: DataFrame, lines: DataFram
     out = []
     for layout in layout_names(files):
         fields = layout_fields(layouts, layout)
-        these = broadcast_if_bounded(files.filter(F.col("field_reference") == layout).select("path", *PERIOD))
+        these = (files.filter(F.col("field_reference") == layout).select("path", *PERIOD))
         mine = lines.join(these, lines["file_path"] == these["path"]).drop("path")
         out.append((fields, with_headers(mine)))
     return out

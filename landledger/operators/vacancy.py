@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landledger.sources.bounded import broadcast_if_bounded, scalar
 
 VACANT = "Y"
 SENTINEL_KEY = 0
@@ -44,7 +43,7 @@ def latest_period(periods: DataFrame) -> tuple:
     Read on the driver from the small manifest (two scalars), then used as
     literals so the filters that use them push down.
     """
-    return scalar(periods.agg(F.max("start_date").alias("s"), F.max("end_date").alias("e")))
+    return tuple(periods.agg(F.max("start_date").alias("s"), F.max("end_date").alias("e")).first())
 
 
 def key_periods(panel: DataFrame, extra: dict | None = None) -> DataFrame:
@@ -58,7 +57,7 @@ def vacancy_rate_by_quarter(panel: DataFrame, periods: DataFrame) -> DataFrame:
     """Per period with rows: distinct keys, distinct vacant keys and their ratio."""
     per = (key_periods(panel).groupBy("start_date")
            .agg(F.count(F.lit(1)).alias("addresses"), F.count_if("vacant").cast("bigint").alias("vacant")))
-    p = broadcast_if_bounded(periods.select("start_date", "end_date").distinct())
+    p = (periods.select("start_date", "end_date").distinct())
     return (per.join(p, "start_date")
             .select("start_date", "end_date", "addresses", "vacant",
                     (F.col("vacant") / F.col("addresses")).alias("vacancy_rate")))
@@ -75,7 +74,7 @@ def vacancy_rate_by_zip_quarter(panel: DataFrame) -> DataFrame:
 
 def _paired(kp: DataFrame, periods: DataFrame) -> DataFrame:
     """Each key's row in a period joined to its row in the previous manifest period."""
-    idx = broadcast_if_bounded(period_index(periods).select("start_date", "previous_start_date"))
+    idx = (period_index(periods).select("start_date", "previous_start_date"))
     cur = kp.join(idx, "start_date").filter(F.col("previous_start_date").isNotNull())
     prev = kp.select(*[F.col(c).alias(f"prev_{c}") for c in kp.columns])
     return cur.join(prev, (F.col("address_key") == F.col("prev_address_key"))
@@ -91,7 +90,7 @@ def transitions_by_quarter(panel: DataFrame, periods: DataFrame) -> DataFrame:
         F.count_if(~v & pv).cast("bigint").alias("became_occupied"),
         F.count_if(v & pv).cast("bigint").alias("stayed_vacant"),
         F.count_if(~v & ~pv).cast("bigint").alias("stayed_occupied"))
-    idx = broadcast_if_bounded(period_index(periods).filter(F.col("previous_start_date").isNotNull())
+    idx = (period_index(periods).filter(F.col("previous_start_date").isNotNull())
                                .select("start_date", "previous_start_date"))
     zero = F.lit(0).cast("bigint")
     return (idx.join(counts, ["start_date", "previous_start_date"], "left")
@@ -108,7 +107,7 @@ def route_reassignments(panel: DataFrame, periods: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("compared"),
         F.count_if(~F.col("route").eqNullSafe(F.col("prev_route"))).cast("bigint").alias("route_changed"),
         F.count_if(~F.col("walk").eqNullSafe(F.col("prev_walk"))).cast("bigint").alias("walk_changed"))
-    idx = broadcast_if_bounded(period_index(periods).filter(F.col("previous_start_date").isNotNull())
+    idx = (period_index(periods).filter(F.col("previous_start_date").isNotNull())
                                .select("start_date"))
     zero = F.lit(0).cast("bigint")
     return idx.join(counts, "start_date", "left").select(
@@ -130,7 +129,7 @@ def entries_exits(panel: DataFrame, periods: DataFrame) -> DataFrame:
     entered = span.groupBy(F.col("first_seen").alias("start_date")).agg(F.count(F.lit(1)).alias("entered"))
     left = span.groupBy(F.col("last_seen").alias("start_date")).agg(F.count(F.lit(1)).alias("last_seen_here"))
     zero = F.lit(0).cast("bigint")
-    starts = broadcast_if_bounded(periods.select("start_date").distinct())
+    starts = (periods.select("start_date").distinct())
     return (starts.join(present, "start_date", "left").join(entered, "start_date", "left")
             .join(left, "start_date", "left")
             .select("start_date", *[F.coalesce(F.col(c), zero).alias(c) for c in ("present", "entered", "last_seen_here")]))
@@ -165,8 +164,8 @@ def _spell_period_counts(spells: DataFrame, periods: DataFrame) -> DataFrame:
     starts = idx.select("start_date", "period_no")
     # For any date d: periods with start <= d equals the period_no of the last start <= d.
     # Spell starts are period starts; spell ends are period ends, whose own start is <= end.
-    ends = broadcast_if_bounded(idx.select(F.col("end_date").alias("_e"), F.col("period_no").alias("_end_no")))
-    begins = broadcast_if_bounded(starts.select(F.col("start_date").alias("_s"), F.col("period_no").alias("_start_no")))
+    ends = (idx.select(F.col("end_date").alias("_e"), F.col("period_no").alias("_end_no")))
+    begins = (starts.select(F.col("start_date").alias("_s"), F.col("period_no").alias("_start_no")))
     return (spells.join(begins, F.col("start_date") == F.col("_s"), "left")
             .join(ends, F.col("end_date") == F.col("_e"), "left")
             .withColumn("quarters", (F.col("_end_no") - F.col("_start_no") + 1).cast("int"))
@@ -229,13 +228,13 @@ def snapshot_gaps(panel: DataFrame, periods: DataFrame) -> DataFrame:
     """
     idx = period_index(periods)
     kp = key_periods(panel).select("start_date", "address_key")
-    nums = broadcast_if_bounded(idx.select("start_date", "period_no"))
+    nums = (idx.select("start_date", "period_no"))
     numbered = kp.join(nums, "start_date")
     span = numbered.groupBy("address_key").agg(F.min("period_no").alias("_lo"), F.max("period_no").alias("_hi"))
     inside = (span.filter(F.col("_hi") - F.col("_lo") > 1)
               .select("address_key", F.explode(F.sequence(F.col("_lo") + 1, F.col("_hi") - 1)).alias("period_no")))
     missing = inside.join(numbered.select("address_key", "period_no"), ["address_key", "period_no"], "left_anti")
-    back = broadcast_if_bounded(idx.select("period_no", F.col("start_date").alias("missing_start_date"),
+    back = (idx.select("period_no", F.col("start_date").alias("missing_start_date"),
                                            F.col("end_date").alias("missing_end_date")))
     return missing.join(back, "period_no").select("address_key", "missing_start_date", "missing_end_date")
 

@@ -12,6 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landledger.plans.workspace import checkpoint_dir
 from landledger.operators.history import collapse_entities, collapse_spells
 from landledger.operators.panel import snapshot_panel
 from landledger.sources.tables import read_table
@@ -66,14 +67,12 @@ class Inputs:
         shuffles, so without this the lines would be parsed once per branch.
         The result is written with a reliable checkpoint to the session's
         shared checkpoint folder (lineage is cut, and a lost executor does not
-        lose it); without a checkpoint folder the plan is left as is.
+        lose it).
         """
         key = f"_shared_{name}"
         if key not in self.__dict__:
-            df = build()
-            if self.spark.sparkContext.getCheckpointDir():
-                df = df.checkpoint(eager=True)
-            self.__dict__[key] = df
+            checkpoint_dir(self.spark)
+            self.__dict__[key] = build().checkpoint(eager=True)
         return self.__dict__[key]
 
     def panel(self, lineage: bool = False) -> DataFrame:

@@ -173,9 +173,20 @@ RUN_SCHEMA = T.StructType([T.StructField("run_order", T.IntegerType()), T.Struct
                            T.StructField("success", T.BooleanType())])
 
 
+class RunFailed(RuntimeError):
+    """At least one job of a run failed; ``results`` has the outcome of every job."""
+
+    def __init__(self, results: list[tuple[int, str, int, JobResult]]) -> None:
+        super().__init__("; ".join(f"{name}: {r.error}" for _, name, _, r in results if not r.success))
+        self.results = results
+
+
 def run(spark: SparkSession, folder: str, store: TableStore, task: str | None = None,
         phase: int | None = None) -> list[tuple[int, str, int, JobResult]]:
-    """Run one named job, one phase, or all jobs in order; a failing job does not stop later ones."""
+    """Run one named job, one phase, or all jobs in order; a failing job does not stop later ones.
+
+    Once all have run, ``RunFailed`` tells of those that failed and why.
+    """
     inputs = Inputs(spark, folder)
     if not store.exists(GEOCODES):
         store.replace(GEOCODES, inputs.geocodes)
@@ -188,6 +199,8 @@ def run(spark: SparkSession, folder: str, store: TableStore, task: str | None =
         except Exception as exc:  # a failed job is reported, and the run goes on
             result = JobResult(name, None, False, error=f"{type(exc).__name__}: {exc}")
         out.append((order, name, ph, result))
+    if any(not result.success for *_, result in out):
+        raise RunFailed(out)
     return out
 
 

@@ -50,19 +50,6 @@ def cut_fields_sql(fields: list[Field], drop: tuple[str, ...] = ()) -> list[str]
             for name, pos, width in fixed_width_positions(fields) if name not in drop]
 
 
-def spread(lines: DataFrame, keys: tuple[str, ...] = ("file_path", "line_no")) -> DataFrame:
-    """Hash-spread lines over every core when the scan yields fewer splits than cores.
-
-    Cutting fixed-width fields is CPU-bound; a file stored as a few large row
-    groups would otherwise be parsed by a few tasks. On a cluster reading many
-    files the scan already has more splits than cores and nothing is added.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
-        return lines
-    return lines.repartition(cores, *keys)
-
-
 def parse_fixed_width(lines: DataFrame, fields: list[Field], drop: tuple[str, ...] = (),
                       keep: tuple[str, ...] = ()) -> DataFrame:
     """Cut every non-blank line of ``lines`` into the text fields of one layout.

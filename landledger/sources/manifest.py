@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landledger.sources.bounded import collect_bounded
 
 
 @dataclass(frozen=True)
@@ -38,16 +37,14 @@ def manifest_periods(manifests: DataFrame, dataset: str) -> DataFrame:
 
 def layout_names(files: DataFrame) -> list[str]:
     """Distinct layout names used by the given manifest rows, read on the driver."""
-    rows = collect_bounded(files.select("field_reference").distinct(), what="layout list")
+    rows = files.select("field_reference").distinct().collect()
     return sorted(r["field_reference"] for r in rows)
 
 
 def layout_fields(layouts: DataFrame, layout: str) -> list[Field]:
     """The fields of one layout in ordinal order, read on the driver as configuration."""
-    rows = collect_bounded(
-        layouts.filter(F.col("layout") == layout)
-        .select("ordinal", "width", "source_name", "column_name").distinct(),
-        what=f"layout {layout}")
+    rows = (layouts.filter(F.col("layout") == layout)
+            .select("ordinal", "width", "source_name", "column_name").distinct().collect())
     fields = sorted((Field(r["column_name"], r["ordinal"], r["width"], r["source_name"]) for r in rows),
                     key=lambda f: f.ordinal)
     if not fields:

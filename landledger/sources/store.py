@@ -61,12 +61,18 @@ class TableStore:
     def _commit(self, name: str, folders: list[str], schema: StructType, base_version: int | None,
                 meta: dict | None = None) -> int:
         version = (base_version or 0) + 1
-        out = self._fs.create(self._Path(f"{self._table(name)}/{COMMITS}/{version:012d}.json"), False)
+        final = self._Path(f"{self._table(name)}/{COMMITS}/{version:012d}.json")
+        draft = self._Path(f"{self._table(name)}/{COMMITS}/{uuid.uuid4().hex}.draft")
+        out = self._fs.create(draft, False)
         body = {"folders": folders, "schema": schema.json(), "meta": meta or {}}
         try:
             out.write(bytearray(json.dumps(body).encode("utf-8")))
         finally:
             out.close()
+        # The finished file moves to its name in one step, which fails when another writer took the version.
+        jvm, gateway = self.spark.sparkContext._jvm, self.spark.sparkContext._gateway
+        files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        files.rename(draft, final, gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0))
         return version
 
     # Table operations.
@@ -121,9 +127,15 @@ class TableStore:
         return rows
 
     def append(self, name: str, df: DataFrame, meta: dict | None = None) -> int:
-        """Add ``df``'s rows to the table (creating it if absent); returns the rows written."""
+        """Add ``df``'s rows to the table (creating it if absent); returns the rows written.
+
+        Columns that only one side has are null in the other's rows.
+        """
         base = self.version(name)
-        folders = self._read_commit(name, base)["folders"] if base is not None else []
+        commit = self._read_commit(name, base) if base is not None else {"folders": [], "schema": df.schema.json()}
+        fields = StructType.fromJson(json.loads(commit["schema"])).fields
+        known = {f.name for f in fields}
+        schema = StructType(fields + [f for f in df.schema.fields if f.name not in known])
         folder, rows = self._write(name, df)
-        self._commit(name, folders + [folder], df.schema, base, meta)
+        self._commit(name, commit["folders"] + [folder], schema, base, meta)
         return rows

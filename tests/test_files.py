@@ -89,3 +89,32 @@ def test_quarantine_reasons(spark, sf01):
     outside = sales_ops.outside_period(loaded).count()
     assert bad.filter(F.col("reason") == "out_of_period").count() == outside
     assert set(r.reason for r in bad.collect()) <= set(sales_ops.QUARANTINE_RULES)
+
+
+def test_empty_csv_fields_keep_their_place(spark):
+    from landledger.sources.delimited import split_csv
+
+    lines = spark.createDataFrame([(",a,b",), ("a,,b",), ("a,b,",), (",",), ('"x,""y""",,z',)], "line string")
+    assert [r[0] for r in lines.select(split_csv(lines["line"])).collect()] == [["", "a", "b"], ["a", "", "b"], ["a", "b", ""], ["", ""], ['x,"y"', "", "z"]]
+
+
+def test_append_keeps_columns_of_both_sides(spark, scratch_dir):
+    from landledger.sources.store import TableStore
+
+    store = TableStore(spark, scratch_dir + "/tables")
+    store.replace("t", spark.createDataFrame([(1, "a")], "x int, y string"))
+    store.append("t", spark.createDataFrame([(2, 0.5)], "x int, z double"))
+    assert sorted(tuple(r) for r in store.read("t").collect()) == [(1, "a", None), (2, None, 0.5)]
+
+
+def test_second_writer_of_a_version_fails(spark, scratch_dir):
+    import pytest
+
+    from landledger.sources.store import TableStore
+
+    store = TableStore(spark, scratch_dir + "/tables")
+    df = spark.createDataFrame([(1,)], "x int")
+    store.replace("t", df)
+    with pytest.raises(Exception, match="exist"):
+        store._commit("t", [], df.schema, None)
+    assert store.read("t").count() == 1

@@ -1,6 +1,6 @@
 from landledger.operators import panel_sql
 from landledger.plans import queries
-from tests.oracle import assert_matches
+from tests.oracle import assert_matches, assert_same_rows, walk_histories
 
 
 def test_panel_matches_reference(spark, sf01):
@@ -11,9 +11,7 @@ def test_unique_addresses_match_reference(spark, sf01):
     assert_matches(queries.unique_addresses(spark, sf01), sf01, panel_sql.UNIQUE_ADDRESSES_SQL)
 
 
-def test_spells_match_row_level_windows(spark, sf01):
-    assert_matches(queries.address_spells(spark, sf01), sf01, panel_sql.ADDRESS_SPELLS_SQL)
-
-
-def test_state_change_flags_match_row_level_windows(spark, sf01):
-    assert_matches(queries.state_change_flags(spark, sf01), sf01, panel_sql.STATE_CHANGE_FLAGS_SQL)
+def test_spells_and_flags_match_a_walk_over_sorted_rows(spark, sf01):
+    flags, spells = walk_histories(sf01)
+    assert_same_rows(queries.address_spells(spark, sf01), spells)
+    assert_same_rows(queries.state_change_flags(spark, sf01), flags)
