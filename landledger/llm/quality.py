@@ -82,6 +82,9 @@ def measure_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     repeats = F.filter(F.transform("_sorted", lambda x, k: F.when(
         (F.get("_sorted", k - 1)["h"] == x["h"]) | (F.get("_sorted", k + 1)["h"] == x["h"]), x["i"])), lambda i: i.isNotNull())
     counted = df.withColumn("_repeats", F.sort_array(repeats)).withColumn("n_repeat_words", F.coalesce(_covered(F.col("_repeats")), F.lit(0)).cast("long"))
+    # One array element per text: Spark does not move later filters below it, where each would repeat all the work above.
+    columns = [id_column, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "_exclamations", "_stop_words", "_n_lines", "_distinct_words"]
+    counted = counted.select(F.inline_outer(F.array(F.struct(*columns))))
     words = F.greatest("n_words", F.lit(1))
     return counted.select(
         id_column, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
