@@ -90,7 +90,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
                           for a, b in zip(shingle_sets(first.tolist()), shingle_sets(second.tolist()), strict=True)], dtype="bool")
 
     pairs = stored(pairs, "candidate-pairs")
-    needed = texts.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi")
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidate-ids")  # of known size, so that few are broadcast
+    needed = texts.join(ids, "id", "left_semi")
     needed = stored(needed.dropDuplicates(["id"]), "candidate-texts")
     both = (pairs.join(needed.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(needed.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
