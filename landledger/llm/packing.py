@@ -12,6 +12,7 @@ number of half-filled sequences therefore does not follow the number of tasks.
 
 from __future__ import annotations
 
+import json
 import re
 import zlib
 from collections.abc import Iterator
@@ -24,10 +25,13 @@ from pyspark.sql import functions as F
 
 from landledger.llm.storage import stored
 
-CACHED_PRETOKENS = 400_000
 TASKS_PER_GROUP = 16
-_ODD_SPACE = re.compile(r"[^\S \n]|[\x1c-\x1f]")
-_PRETOKEN = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
+_LONG_SPACE = re.compile(r"\s{1000}")
+#: How byte-level tokenizers split a text.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: They write visible bytes as the character of that number, and the others as those from 256 on.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_OF = {chr(b): b for b in _VISIBLE} | {chr(256 + n): b for n, b in enumerate(sorted(set(range(256)) - set(_VISIBLE)))}
 
 
 class BestFit:
@@ -68,32 +72,30 @@ class BestFit:
 
 
 class Encoder:
-    """Token ids of whole texts as little-endian 32-bit bytes, remembering the words seen lately.
+    """Token ids of whole texts as little-endian 32-bit bytes, for a byte-level tokenizer whose ids follow its merge order.
 
-    Words with the spaces before them are encoded apart, which gives the same
-    ids because the byte-level split never spans their borders. Texts with
-    other white space than spaces and line feeds are encoded whole.
+    ``tiktoken`` gives the same ids as ``tokenizers`` in a fraction of the time. Its split cannot take very long runs
+    of white space, so texts with such runs go to ``tokenizers``.
     """
 
     def __init__(self, tokenizer: str) -> None:
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.seen: dict[str, bytes] = {}
+        special = {t["content"] for t in json.loads(tokenizer)["added_tokens"]}
+        ranks = {bytes(map(_BYTE_OF.__getitem__, piece)): i for piece, i in self.tokenizer.get_vocab().items() if piece not in special}
+        self.fast = tiktoken.Encoding("texts", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.seen) > CACHED_PRETOKENS:
-            self.seen.clear()
-        split = [None if _ODD_SPACE.search(t) else _PRETOKEN.findall(t) for t in texts]
-        fresh = list(set().union(*(s for s in split if s)).difference(self.seen))
-        self.seen.update(zip(fresh, self._ids(fresh), strict=True))
-        return [self._ids([t])[0] if s is None else b"".join(map(self.seen.__getitem__, s)) for t, s in zip(texts, split, strict=True)]
+    def encode(self, text: str) -> bytes:
+        if _LONG_SPACE.search(text):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        else:
+            ids = self.fast.encode_to_numpy(text, disallowed_special=())
+        return np.asarray(ids, dtype="<u4").tobytes()
 
 
 def _cut(ids: bytes, capacity: int) -> list[tuple[int, int]]:
@@ -117,13 +119,11 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2,
         bins = BestFit(capacity, open_bins, TaskContext.get().partitionId() << 36)
         for batch in batches:
             rows = []
-            for first in range(0, len(batch), 500):
-                part = batch.iloc[first:first + 500]
-                for doc_id, ids in zip(part["id"], encoder.encode(part["text"].tolist()), strict=True):
-                    ids += end
-                    for piece, (start, length) in enumerate(_cut(ids, capacity)):
-                        number, offset, _ = bins.place(length)
-                        rows.append((number, offset, length, doc_id, piece, start, zlib.crc32(ids[4 * start:4 * (start + length)])))
+            for doc_id, text in zip(batch["id"], batch["text"], strict=True):
+                ids = encoder.encode(text) + end
+                for piece, (start, length) in enumerate(_cut(ids, capacity)):
+                    number, offset, _ = bins.place(length)
+                    rows.append((number, offset, length, doc_id, piece, start, zlib.crc32(ids[4 * start:4 * (start + length)])))
             yield pd.DataFrame(rows, columns=["bin", "offset", "length", "doc_id", "piece", "start", "ids_crc32"])
 
     source = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))

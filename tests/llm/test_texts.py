@@ -124,6 +124,18 @@ def test_packed_sequences_give_back_every_document(docs, made_up_texts):
         assert at <= 64
 
 
+def test_token_ids_match_the_tokenizer_file():
+    from tokenizers import Tokenizer
+
+    file = tokenizer("byte_bpe_50k.json").decode()
+    own, encoder, rng = Tokenizer.from_str(file), packing.Encoder(file), random.Random(1)
+    own.encode_special_tokens = True
+    signs = [*" \n\t\r\x0b\x0c\x1c\x85\u00a0\u3000'stdmrvelé—²٣a1,.中😀\u0301\0", "<|endoftext|>"]
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 40))) for _ in range(3000)]
+    for text in [*texts, "", "a" + " \n" * 600_000 + "b", "x" * 300_000]:
+        assert encoder.encode(text) == np.array(own.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+
 def test_private_data_patterns_and_field():
     # all addresses and numbers are made up for this test
     text = "Write to ann.lee@mail.example.com or call +1 (555) 010-9999; server 10.0.0.256 or 10.0.0.25. Card 4111 1111 1111 1111."
