@@ -174,19 +174,18 @@ def state_change_flags(panel: DataFrame, key: str = KEY, tracked: list[str] | No
 
 
 def merge_spells(spells: DataFrame, history: DataFrame, new_rows: DataFrame, key: str = KEY) -> DataFrame:
-    """The spell table after adding panel rows of a later period, equal to a full rebuild.
-
-    A later period can only extend or follow a key's last spell, so spells of
-    untouched keys and all but the last spell of touched keys stay as they
-    are. For touched keys, the last spell is recomputed from the panel rows
-    from its start onwards (read from ``history`` with a semi-join on the
-    touched keys) plus the new rows; recomputing from a spell boundary gives
-    the same grouping as recomputing from the key's first row.
+    """The spell table after adding panel rows of any period, late ones too, equal to a full rebuild.
+
+    New rows leave untouched keys, and a touched key's spells before the one
+    they fall in, as they are. From that spell's start on, the key's spells
+    are recomputed from the panel rows (read from ``history`` with a semi-join
+    on the touched keys) plus the new rows; recomputing from a spell boundary
+    gives the same grouping as recomputing from the key's first row.
     """
-    touched = new_rows.select(F.col(key).alias("_tk")).distinct()
-    last = (spells.join(touched, F.col(key).eqNullSafe(F.col("_tk")), "left_semi")
-            .groupBy(key).agg(F.max("start_date").alias("_last_start")))
-    last_keyed = last.select(F.col(key).alias("_lk"), "_last_start")
+    touched = new_rows.groupBy(F.col(key).alias("_lk")).agg(F.min("start_date").alias("_from"))
+    starts = spells.select(F.col(key).alias("_sk"), F.col("start_date").alias("_start"))
+    last_keyed = (touched.join(starts, F.col("_lk").eqNullSafe(F.col("_sk")) & (F.col("_start") <= F.col("_from")), "left")
+                  .groupBy("_lk").agg(F.coalesce(F.max("_start"), F.min("_from")).alias("_last_start")))
     untouched = spells.join(last_keyed, F.col(key).eqNullSafe(F.col("_lk"))
                             & (F.col("start_date") >= F.col("_last_start")), "left_anti")
     suffix = (history.join(last_keyed, F.col(key).eqNullSafe(F.col("_lk"))

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,25 +47,28 @@ def vacancy_history_features(panel: DataFrame, periods: DataFrame) -> DataFrame:
             .withColumn("next_period_no", F.col("period_no") + 1).drop("_run"))
 
 
-def vacancy_next_quarter(panel: DataFrame, periods: DataFrame) -> DataFrame:
+def vacancy_next_quarter(feats: DataFrame, periods: DataFrame) -> DataFrame:
     """``address_key, p_vacant``: probability of vacancy in the latest period, from history before it.
 
-    Training pairs each key's features in a period with its vacancy in the
-    next manifest period, using only periods before the latest. Scored keys
-    have rows in both the second-latest and latest periods; their features
-    come from the second-latest period only.
+    ``feats`` comes from ``vacancy_history_features`` and is read several
+    times, so pass it materialised. Training pairs each key's features in a
+    period with its vacancy in the next manifest period, using only periods
+    before the latest. Scored keys have rows in both the second-latest and
+    latest periods; their features come from the second-latest period only.
+    The fitted weights become a plain column expression.
     """
-    feats = vacancy_history_features(panel, periods)
     latest_no = period_index(periods).agg(F.max("period_no")).first()[0]
     labels = feats.select("address_key", F.col("period_no").alias("next_period_no"), F.col("vacant_now").alias("label"))
     train = (feats.filter(F.col("next_period_no") < latest_no)
              .join(labels, ["address_key", "next_period_no"]).withColumn("label", F.col("label").cast("double")))
-    model = Pipeline(stages=[VectorAssembler(inputCols=VACANCY_FEATURES, outputCol="features"),
-                             LogisticRegression(maxIter=50, regParam=0.001)]).fit(train)
+    assembled = VectorAssembler(inputCols=VACANCY_FEATURES, outputCol="features").transform(train).select("features", "label")
+    model = LogisticRegression(maxIter=50, regParam=0.001).fit(assembled)
     in_latest = feats.filter(F.col("period_no") == latest_no).select("address_key")
     score = feats.filter(F.col("period_no") == latest_no - 1).join(in_latest, "address_key", "left_semi")
-    return (model.transform(score)
-            .select("address_key", vector_to_array("probability")[1].alias("p_vacant")))
+    log_odds = F.lit(float(model.intercept))
+    for name, weight in zip(VACANCY_FEATURES, model.coefficients, strict=True):
+        log_odds = log_odds + F.lit(float(weight)) * F.col(name)
+    return score.select("address_key", (1 / (1 + F.exp(-log_odds))).alias("p_vacant"))
 
 
 PRICE_CUTOFF = "2024-01-01"

@@ -6,6 +6,8 @@ of them, expressed as lazy plans over the raw inputs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -422,9 +424,10 @@ def stream_sales_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def vacancy_next_quarter_model(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each address is vacant in the latest snapshot, learned from history before it."""
-    from landledger.operators.models import vacancy_next_quarter
+    from landledger.operators.models import vacancy_history_features, vacancy_next_quarter
     i = Inputs(spark, folder)
-    return vacancy_next_quarter(i.panel(), _periods(i))
+    history = i.shared("vacancy_history", lambda: vacancy_history_features(i.panel(), _periods(i)))
+    return vacancy_next_quarter(history, _periods(i))
 
 
 def sale_price_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -438,11 +441,12 @@ def sale_price_model(spark: SparkSession, folder: str) -> DataFrame:
 def file_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per-file quality profile of the vacancy snapshot files."""
     from landledger.operators.quality import file_profile as _profile
-    from landledger.sources.manifest import layout_fields, manifest_files
+    from landledger.sources.manifest import layout_fields, layout_names, manifest_files
     i = Inputs(spark, folder)
     files = manifest_files(i.manifests, "vacancy")
-    layout = [r[0] for r in files.select("field_reference").distinct().collect()][0]
-    return _profile(files, i.snapshot_lines, layout_fields(i.layouts, layout))
+    return reduce(DataFrame.unionByName, [
+        _profile(files.filter(F.col("field_reference") == layout), i.snapshot_lines, layout_fields(i.layouts, layout))
+        for layout in layout_names(files)])
 
 
 def duplicate_quarter_keys(spark: SparkSession, folder: str) -> DataFrame:
