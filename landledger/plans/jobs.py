@@ -37,6 +37,7 @@ from landledger.plans.inputs import Inputs, main_city_addresses
 from landledger.sources.store import TableStore
 
 SALES, SNAPSHOTS, SPELLS, ADDRESSES, GEOCODES, LINKS = "sales", "snapshots", "spells", "addresses", "geocodes", "links"
+QUARANTINE = "sales_quarantine"
 MAIN_CITY = "LAKEMONT"
 
 
@@ -49,16 +50,32 @@ class JobResult:
     error: str | None = None
 
 
-def load_sales(spark: SparkSession, inputs: Inputs, store: TableStore) -> JobResult:
-    """Append every manifest-listed sales file whose exact period the sales table does not hold."""
+def load_sales(spark: SparkSession, inputs: Inputs, store: TableStore, lines: DataFrame | None = None) -> JobResult:
+    """Append every manifest-listed sales file whose exact period the sales table does not hold.
+
+    ``lines`` takes the place of the input folder's sales lines.
+    """
     current = store.read(SALES)
     loaded = current.select("start_date", "end_date") if current is not None else None
-    new = sales_ops.load_sales(inputs.manifests, inputs.layouts, inputs.sales_lines, loaded)
+    new = sales_ops.load_sales(inputs.manifests, inputs.layouts, inputs.sales_lines if lines is None else lines, loaded)
     if new is None:
         return JobResult("load_sales", 0, True)
     return JobResult("load_sales", store.append(SALES, new), True)
 
 
+def load_valid_sales(spark: SparkSession, inputs: Inputs, store: TableStore) -> JobResult:
+    """As ``load_sales``, but lines that break a rule go to the quarantine table; reports their number per reason.
+
+    Header lines break no rule, so the remaining lines of a file keep their header.
+    """
+    store.replace(QUARANTINE, sales_ops.quarantine(inputs.manifests, inputs.layouts, inputs.sales_lines))
+    bad = store.read(QUARANTINE)
+    valid = inputs.sales_lines.join(bad.select("file_path", "line_no"), ["file_path", "line_no"], "left_anti")
+    result = load_sales(spark, inputs, store, valid)
+    result.details["quarantined"] = {r["reason"]: r["count"] for r in bad.groupBy("reason").count().collect()}
+    return result
+
+
 def load_snapshots(spark: SparkSession, inputs: Inputs, store: TableStore, strict: bool = False) -> JobResult:
     """Rebuild the typed panel; report rows and, per column, values that failed to convert."""
     report = snapshot_validation(inputs.manifests, inputs.layouts, inputs.snapshot_lines)
