@@ -3,8 +3,8 @@
 Patterns find e-mail addresses, IP addresses, card and phone numbers. A
 skip-chain conditional random field then looks at what the patterns left
 open: other strings that look like such data. Neighbouring mentions in a
-document are linked in a chain, and mentions that repeat or resemble each
-other are linked over any distance. Loopy message passing lets a certain
+document are linked in a chain, and doubtful mentions are linked over any
+distance to a certain one that they repeat or resemble. Loopy message passing lets a certain
 mention settle its doubtful repetitions, as when a phone number returns
 without its country code.
 
@@ -104,36 +104,46 @@ class SkipChainField:
         self.skip = np.eye(OTHER + 1) * agreement
         self.unseen = np.array([*[-3.0] * OTHER, 0.0])
 
-    def labels(self, text: str, mentions: list[tuple[int, int, int | None]], rounds: int = 10) -> np.ndarray:
+    def labels(self, text: str, mentions: list[tuple[int, int, int | None]], rounds: int = 1000) -> np.ndarray:
         """The likeliest label of each mention.
 
-        Messages pass along chain and skip links until they settle, for at most ``rounds`` rounds. Equal mentions are
-        linked to the one before them of the same likeness, so links grow with the mentions and not with their pairs.
+        A doubtful mention is linked straight to a certain one of the same likeness, wherever that stands, so its other
+        repetitions have no say. As the certain label is fixed, such a link is a constant. Without a certain one, it is
+        linked to the first of its likeness. Links thus grow with the mentions and not with their pairs. Messages pass
+        until they settle; ``rounds`` only guards against messages that never do.
         """
         n = len(mentions)
         own = np.zeros((n, OTHER + 1))
-        links, last = [(i, i + 1, self.follow) for i in range(n - 1)], {}
+        links = [(i, i + 1, self.follow) for i in range(n - 1)]
+        likes = [_likeness(text[start:end]) for start, end, _ in mentions]
+        certain: dict[str, set[int]] = {}
+        for like, (_, _, kind) in zip(likes, mentions, strict=True):
+            if kind is not None:
+                certain.setdefault(like, set()).add(kind)
+        first: dict[str, int] = {}
         for i, (start, end, kind) in enumerate(mentions):
-            if kind is None:
-                own[i] = self.shapes.get(_shape(text[start:end]), self.unseen)
-            else:
+            if kind is not None:
                 own[i] = -50.0
                 own[i, kind] = 0.0
-            like = _likeness(text[start:end])
-            if like in last:
-                links.append((last[like], i, self.skip))
-            last[like] = i
+                continue
+            own[i] = self.shapes.get(_shape(text[start:end]), self.unseen)
+            if likes[i] in certain:
+                own[i] += self.skip[list(certain[likes[i]])].sum(axis=0)
+            elif first.setdefault(likes[i], i) != i:
+                links.append((first[likes[i]], i, self.skip))
         if not links:
             return own.argmax(axis=1)
         a, b = (np.array([x[k] for x in links]) for k in (0, 1))
         table = np.stack([x[2] for x in links])
         to_a, to_b = np.zeros((len(links), OTHER + 1)), np.zeros((len(links), OTHER + 1))
-        for _ in range(rounds):
+        for turn in range(rounds):
             belief = own.copy()
             np.add.at(belief, a, to_a)
             np.add.at(belief, b, to_b)
             new_b = _log_sum((belief[a] - to_a)[:, :, None] + table, 1)
             new_a = _log_sum((belief[b] - to_b)[:, None, :] + table, 2)
+            if turn >= 20:  # halve the steps of messages that swing to and fro
+                new_a, new_b = (new_a + to_a) / 2, (new_b + to_b) / 2
             moved = max(np.abs(new_a - to_a).max(), np.abs(new_b - to_b).max())
             to_a, to_b = new_a, new_b
             if moved < 1e-3:
@@ -153,7 +163,8 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
 def learn_field(docs: DataFrame, text_column: str = "text") -> SkipChainField:
     """Learn the weights from all documents; only counts per shape and label pair reach the driver.
 
-    A mention that no pattern accepts may still be personal data, so it counts only a tenth against its shape.
+    A mention that no pattern accepts may still be personal data, so it counts only a tenth against its shape. All weights
+    have a floor, however large the corpus: shape and both neighbours together never outweigh a certain repetition.
     """
     def observe(texts: pd.Series) -> pd.Series:
         rows = []
@@ -176,7 +187,7 @@ def learn_field(docs: DataFrame, text_column: str = "text") -> SkipChainField:
             shapes.setdefault(shape, np.full(OTHER + 1, 0.05))[int(kind)] += n if int(kind) != OTHER else n / 10
     floor = log(0.05)
     return SkipChainField({s: np.maximum(np.log(c / c.sum()), floor) for s, c in shapes.items()},
-                          0.2 * np.log(follow / follow.sum(axis=1, keepdims=True)))
+                          0.2 * np.log(np.maximum(follow / follow.sum(axis=1, keepdims=True), 0.1)))
 
 
 def all_spans(text: str, field: SkipChainField) -> tuple[list[Span], list[Span]]:

@@ -148,6 +148,15 @@ def test_private_data_patterns_and_field():
     assert private_data.all_spans("only (555) 010-9999 here", field)[1] == []
 
 
+@pytest.mark.parametrize("usual", ["call +1 555 010 4567", "call +1 555 010 4567, order 555 010 6543, order 555 010 1111"])
+def test_one_certain_number_settles_all_its_repetitions(spark, usual):
+    # all numbers are made up for this test
+    field = private_data.learn_field(spark.range(20_000).selectExpr(f"'{usual}' AS text").union(spark.sql("SELECT 'order 555 010 6543'")))
+    for times in (1, 2, 5, 50):
+        for text in ("+1 555 010 9999" + " or 555 010 9999" * times, "555 010 9999 or " * times + "+1 555 010 9999"):
+            assert len(private_data.all_spans(text + " but order 555 010 2222", field)[1]) == times + 1
+
+
 def test_hidden_private_data_keeps_rows_and_columns(docs):
     field = private_data.learn_field(docs)
     assert private_data.hide_private_data(docs, field).columns == docs.columns
