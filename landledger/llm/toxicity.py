@@ -3,12 +3,15 @@
 Two words are alike when they share subsequences of four letters; a
 subsequence with one letter skipped counts too, at a lower weight. So an
 insult is still found with a letter inserted, and marks between letters and
-digits standing for letters are undone first.
+digits standing for letters are undone first. Words that begin alike are
+alike too, which tells insults with changing endings from harmless words made
+of the same syllables.
 
 Kernel values against a fixed set of landmark words (the Nystroem method)
 give each word a short feature vector, on which a linear machine is trained.
 Labels are known for documents only: in each round, the most suspicious word
-of every toxic document stands for it, against the words of clean documents.
+of every toxic document stands for it, against the words of clean documents,
+which weigh more the more documents they are the most suspicious word of.
 Since the kernel is a sum over subsequences, the trained machine folds into
 one weight per subsequence. Scoring a word is then a few table look-ups, and
 whole corpora can be read.
@@ -25,8 +28,11 @@ from pyspark.sql import functions as F
 
 from landledger.llm.text_arrays import groups, word_bounds
 
-SIZE = 1 << 20
+#: Places for subsequences in the lower half of a weight table, and for word beginnings in the upper half.
+SIZE = 1 << 21
 SKIP_WEIGHT = 0.8
+#: Lengths of the word beginnings that count, and their weight.
+BEGINNINGS, BEGINNING_WEIGHT = (3, 4, 5, 6, 7), 1.5
 #: Places of four letters within a word, and the weight of such a subsequence.
 PATTERNS = [((0, 1, 2, 3), 1.0), ((0, 2, 3, 4), SKIP_WEIGHT), ((0, 1, 3, 4), SKIP_WEIGHT), ((0, 1, 2, 4), SKIP_WEIGHT)]
 
@@ -47,14 +53,29 @@ def _letters(texts: list) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np
         yield first, last, codes[at], word, np.searchsorted(bounds, starts, side="right") - 1
 
 
+def _beginnings(codes: np.ndarray, word: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+    """For each length: the codes of the words' first letters, told apart by whether the word goes on after them."""
+    first = np.flatnonzero(np.diff(word, prepend=-1))
+    end = np.append(first[1:], len(word))
+    name = np.zeros(len(first), dtype=np.uint64)
+    for length in range(1, BEGINNINGS[-1] + 1):
+        long_enough = first + length <= end
+        first, end, name = first[long_enough], end[long_enough], name[long_enough]
+        name = name << np.uint64(5) | codes[first + length - 1].astype(np.uint64)
+        if length in BEGINNINGS:
+            whole = name << np.uint64(1) | (first + length < end).astype(np.uint64)
+            yield (whole * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int64) + SIZE // 2, word[first], BEGINNING_WEIGHT
+
+
 def _subsequences(codes: np.ndarray, word: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-    """For each pattern: the subsequence codes, the words they are in, and the weight."""
+    """For each pattern and each length of beginning: the codes found, the words they are in, and the weight."""
     for places, weight in PATTERNS:
         n = len(codes) - places[-1]
         if n > 0:
             inside = np.flatnonzero(word[:n] == word[places[-1]:])
             a, b, c, d = (codes[inside + k] for k in places)
             yield (a << 15) | (b << 10) | (c << 5) | d, word[inside], weight
+    yield from _beginnings(codes, word)
 
 
 def _word_values(codes: np.ndarray, word: np.ndarray, n_words: int, table: np.ndarray) -> np.ndarray:
@@ -133,7 +154,7 @@ def _with_letter(word: str, place: int) -> str:
     return word[:place] + "xqzvkj"[place % 6] + word[place:]
 
 
-def fit(texts: list[str], toxic: np.ndarray, n_landmarks: int = 256, rounds: int = 3) -> ToxicityModel:
+def fit(texts: list[str], toxic: np.ndarray, n_landmarks: int = 512, rounds: int = 3) -> ToxicityModel:
     """Train on labelled texts held in memory. Without both labels, every text scores 0."""
     toxic = np.asarray(toxic, dtype=bool)
     if toxic.all() or not toxic.any():
@@ -151,29 +172,35 @@ def fit(texts: list[str], toxic: np.ndarray, n_landmarks: int = 256, rounds: int
         if len(words):
             counts[int(label), np.unique(np.concatenate([f[cuts[w]:cuts[w + 1]] for w in words]))] += 1
     share = (counts + 0.5) / (np.array([[(~toxic).sum()], [toxic.sum()]]) + 1)
-    table = np.log(share[1] / share[0]) * np.sqrt(counts[1] / toxic.sum())
+    table = np.maximum(np.log(share[1] / share[0]), 0) * np.sqrt(counts[1] / toxic.sum())  # what harmless words share with an insult does not clear it
     clean_words = np.unique(np.concatenate([m for m, t in zip(members, toxic, strict=True) if not t]))
     blocks = list(_letters(vocabulary))
     for _ in range(rounds):
         value = np.full(len(vocabulary), -np.inf)
         for first, _last, codes, word, text in blocks:
             np.maximum.at(value, first + text, _word_values(codes, word, len(text), table))
-        witness, times = np.unique([m[np.argmax(value[m])] for m, t in zip(members, toxic, strict=True) if t and len(m)], return_counts=True)
+        top = np.array([m[np.argmax(value[m])] if len(m) else -1 for m in members])
+        witness, times = np.unique(top[toxic & (top >= 0)], return_counts=True)
+        feared, alarms = np.unique(top[~toxic & (top >= 0)], return_counts=True)
         hard = clean_words[np.argsort(-value[clean_words], kind="stable")]
-        negative = np.unique(np.concatenate([hard[:4000], hard[::max(1, len(hard) // 8000)]]))
+        negative = np.unique(np.concatenate([feared, hard[:4000], hard[::max(1, len(hard) // 8000)]]))
+        cost = np.ones(len(negative))
+        cost[np.searchsorted(negative, feared)] += alarms
         chosen = np.concatenate([witness, negative])
         positive = np.arange(len(chosen)) < len(witness)
-        weight = np.concatenate([times / times.sum(), np.full(len(negative), 1 / len(negative))]) * 1000
+        weight = np.concatenate([times / times.sum(), cost / cost.sum()]) * 1000
         half = n_landmarks // 2
         bent = [_with_letter(vocabulary[i], k) for i in witness for k in range(1, len(vocabulary[i]))]
-        marks = [*witness[np.argsort(-times, kind="stable")][:half], *negative[::max(1, len(negative) // half)][:half]]
+        marks = [*witness[np.argsort(-times, kind="stable")][:half], *feared[np.argsort(-alarms, kind="stable")][:half // 2],
+                 *negative[::max(1, 2 * len(negative) // half)][:half // 2]]
         table = _fit_machine([vocabulary[i] for i in chosen] + bent, np.append(positive, np.ones(len(bent), dtype=bool)),
                              np.append(weight, np.full(len(bent), 100 / max(1, len(bent)))), [vocabulary[i] for i in dict.fromkeys(marks)])
     best = _text_values(texts, table)
     best = np.where(np.isfinite(best), best, best[np.isfinite(best)].min())
     cuts = np.unique(np.quantile(best, np.linspace(0, 1, 401)))
-    errors = [((best >= c) != toxic).sum() for c in cuts]
-    middle = cuts[np.flatnonzero(errors == np.min(errors))].mean()
+    # the shares of errors, not their number: clean texts abound, and rare insults score lowest
+    errors = np.array([(best[toxic] < c).mean() + (best[~toxic] >= c).mean() for c in cuts])
+    middle = cuts[errors <= errors.min() + 1e-9].mean()
     found = np.flatnonzero(table)
     return ToxicityModel(found, table[found].astype(np.float32), 6 / max(best.std(), 1e-6), middle)
 

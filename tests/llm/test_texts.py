@@ -182,6 +182,29 @@ def test_toxicity_finds_insults_with_inserted_marks():
     assert (scores > 0.5).tolist() == [True, True, False, False, False]
 
 
+def test_toxicity_finds_rare_insults_with_changing_endings():
+    # invented syllables; the rare insult is a word that begins with "grulomi" and goes on, harmless elsewhere in a word
+    rng = random.Random(5)
+    syllables = "gru lo mi ta ven sor lich pa den ro ku esh".split()
+
+    def words(n):
+        made = ["".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(n)]
+        return [w for w in made if not w.startswith("grulomi")]
+
+    def rare():
+        return " ".join([*words(50), *["grulomi" + rng.choice(syllables) for _ in range(3)]])
+
+    def clean():
+        harmless = rng.choice(["grulomi", "tagrulomi", "rogrulomi" + rng.choice(syllables)])
+        return " ".join([*words(60), harmless])
+
+    texts = [clean() for _ in range(600)] + [" ".join([*words(60), "blockhead"]) for _ in range(150)] + [rare() for _ in range(50)]
+    model = toxicity.fit(texts, np.arange(800) >= 600)
+    asked = [rare() for _ in range(50)] + [clean() for _ in range(50)]
+    found = model.scores(asked, model.table()) >= 0.5
+    assert found[:50].sum() >= 45 and found[50:].sum() <= 5
+
+
 def test_archives_round_trip(spark, scratch_dir):
     pages = spark.createDataFrame([(3, "http://a.example/ x", "<p>same</p>"), (1, None, "<p>same</p>"), (2, "u", None), (5, "u", ""), (4, "u", "é" * 9000)], "page_id long, url string, html string")
     web_archive.write_archives(pages, scratch_dir + "/archives")
