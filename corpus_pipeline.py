@@ -1,7 +1,8 @@
 """Clean a folder's documents and pack them into training sequences, stage by stage.
 
 Each stage reads what the one before it kept. All but the last return the
-columns of ``documents``.
+columns of ``documents``. Ids may be null or repeated: no stage tells rows
+apart by them.
 """
 
 from __future__ import annotations
@@ -22,15 +23,23 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each group of near duplicates."""
-    first = near_duplicates.link_near_duplicates(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """One document of each group of near duplicates: that with the smallest id.
+
+    Rows get keys of their own, which are stored first, as a second run of the same plan could number them otherwise.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "keyed-documents")
+    groups = near_duplicates.link_near_duplicates(rows.select("key", "row.text"), id_column="key").select("key", "component_id")
+    ids = rows.select("key", F.col("row.doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "key"))["key"]
+    kept = groups.join(ids, "key").groupBy("component_id").agg(first.alias("key")).select("key")
+    return rows.join(kept, "key", "left_semi").select("row.*")
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without passages of the benchmark."""
-    found = decontamination.find_benchmark_passages(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(found.filter("contaminated").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Documents without passages of the benchmark. Whether a document has some depends on its text alone, so texts name the rows."""
+    digest = F.sha2("text", 256)
+    found = decontamination.find_benchmark_passages(docs.select(digest.alias("digest"), "text"), read_table(spark, folder, "benchmark"), id_column="digest")
+    return docs.join(found.filter("contaminated").select("digest").distinct(), digest == F.col("digest"), "left_anti")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

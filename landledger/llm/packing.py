@@ -126,8 +126,9 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2,
                     rows.append((number, offset, length, doc_id, piece, start, zlib.crc32(ids[4 * start:4 * (start + length)])))
             yield pd.DataFrame(rows, columns=["bin", "offset", "length", "doc_id", "piece", "start", "ids_crc32"])
 
-    source = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    pieces = stored(source.mapInPandas(place, "bin long, offset int, length int, doc_id long, piece int, start long, ids_crc32 long"), "pieces")
+    # ids travel as strings: pandas would turn whole numbers beside a null into floating-point ones
+    source = docs.select(F.col(id_column).cast("long").cast("string").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    pieces = stored(source.mapInPandas(place, "bin long, offset int, length int, doc_id string, piece int, start long, ids_crc32 long"), "pieces")
     return _merge_part_filled(pieces, capacity, open_bins)
 
 
@@ -147,6 +148,6 @@ def _merge_part_filled(pieces: DataFrame, capacity: int, open_bins: int) -> Data
     moved = (filled.repartition(F.floor(group)).sortWithinPartitions(F.col("filled").desc(), "bin")
              .mapInPandas(again, "bin long, sequence_id long, shift int"))
     return (pieces.join(stored(moved, "moved-sequences"), "bin", "left")
-            .select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"), "ids_crc32",
+            .select(F.col("doc_id").cast("long").alias("doc_id"), "piece", "start", F.col("length").cast("long").alias("length"), "ids_crc32",
                     F.coalesce("sequence_id", "bin").alias("sequence_id"),
                     (F.col("offset") + F.coalesce("shift", F.lit(0))).cast("long").alias("offset")))

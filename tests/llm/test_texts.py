@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from landledger.llm import conversations, decontamination, language, near_duplicates, packing, private_data, quality, token_counts, toxicity, web_archive
 from landledger.llm.components import connected_components
 
@@ -232,6 +233,26 @@ def test_best_branch_of_a_reply_tree(spark):
     assert best == {"t": [("user", "q"), ("assistant", "good"), ("user", "")], "u": [("user", "alone")]}
 
 
+def test_stages_keep_rows_with_null_and_repeated_ids(spark, scratch_dir):
+    rng = random.Random(11)
+    words = [f"word{i}" for i in range(500)]
+    a, b, c, d, e = (" ".join(rng.choices(words, k=40)) for _ in range(5))
+    large = 2**60 + 1
+    given = [(None, a, "x"), (None, b, None), (7, c, "x"), (7, d, "x"), (9, c, "x"), (None, d, "x"), (large, e, "x"), (8, None, "x"), (None, None, None)]
+    docs = spark.createDataFrame(given, SCHEMA).repartition(3)
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, scratch_dir)
+    assert kept.columns == docs.columns
+    expected = [(None, a), (None, b), (7, c), (7, d), (large, e), (8, None), (None, None)]
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(expected, key=str)
+    spark.createDataFrame([("i", b), ("j", d)], "item_id string, text string").write.parquet(scratch_dir + "/benchmark.parquet")
+    clean = corpus_pipeline.drop_benchmark_texts(spark, kept, scratch_dir)
+    assert clean.columns == docs.columns
+    expected = [x for x in expected if x[1] not in (b, d)]
+    assert sorted(((r.doc_id, r.text) for r in clean.collect()), key=str) == sorted(expected, key=str)
+    packed = packing.pack(clean, tokenizer("byte_bpe_50k.json").decode()).collect()
+    assert sorted((r.doc_id for r in packed), key=str) == sorted((x[0] for x in expected), key=str)
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id string, text string")
