@@ -75,7 +75,7 @@ class Encoder:
     """Token ids of whole texts as little-endian 32-bit bytes, for a byte-level tokenizer whose ids follow its merge order.
 
     ``tiktoken`` gives the same ids as ``tokenizers`` in a fraction of the time. Its split cannot take very long runs
-    of white space, so texts with such runs go to ``tokenizers``.
+    of white space, so texts with such runs go to ``tokenizers``, as do texts that hold one of the added tokens.
     """
 
     def __init__(self, tokenizer: str) -> None:
@@ -83,15 +83,14 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        special = {t["content"] for t in json.loads(tokenizer)["added_tokens"]}
-        ranks = {bytes(map(_BYTE_OF.__getitem__, piece)): i for piece, i in self.tokenizer.get_vocab().items() if piece not in special}
+        self.added = {t["content"] for t in json.loads(tokenizer)["added_tokens"]}
+        ranks = {bytes(map(_BYTE_OF.__getitem__, piece)): i for piece, i in self.tokenizer.get_vocab().items() if piece not in self.added}
         self.fast = tiktoken.Encoding("texts", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> bytes:
-        if _LONG_SPACE.search(text):
+        if _LONG_SPACE.search(text) or any(token in text for token in self.added):
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         else:
             ids = self.fast.encode_to_numpy(text, disallowed_special=())

@@ -130,7 +130,6 @@ def test_token_ids_match_the_tokenizer_file():
 
     file = tokenizer("byte_bpe_50k.json").decode()
     own, encoder, rng = Tokenizer.from_str(file), packing.Encoder(file), random.Random(1)
-    own.encode_special_tokens = True
     signs = [*" \n\t\r\x0b\x0c\x1c\x85\u00a0\u3000'stdmrvelé—²٣a1,.中😀\u0301\0", "<|endoftext|>"]
     texts = ["".join(rng.choices(signs, k=rng.randint(0, 40))) for _ in range(3000)]
     for text in [*texts, "", "a" + " \n" * 600_000 + "b", "x" * 300_000]:
