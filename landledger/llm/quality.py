@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 SPACES = " \t\n\v\f\r"
 WINDOW = 8
+#: Distinct words are counted in blocks of this many words, as their share of a whole text falls with its length.
+BLOCK = 1000
 
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = """a and are as at be by for from in is it of on or that the this to was with
@@ -55,7 +57,7 @@ def _joined(hashes: str, by: int) -> Column:
 
 
 def measure_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Counts and ratios of each text."""
+    """Counts and ratios of each text. ``distinct_word_ratio`` is the mean over blocks of ``BLOCK`` words, by their length."""
     text = F.coalesce(F.col(text_column), F.lit(""))
     inner = F.btrim(text, F.lit(SPACES))
     bare = text
@@ -71,7 +73,7 @@ def measure_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         id_column, "word_chars", "n_symbols", "_exclamations", "_hashes", F.size("_hashes").cast("long").alias("n_words"),
         F.size("_lines").alias("_n_lines"), (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         F.size(F.filter("_hashes", lambda h: h.isin([F.xxhash64(F.lit(w)) for w in STOP_WORDS]))).alias("_stop_words"),
-        F.size(F.array_distinct("_hashes")).alias("_distinct_words"))
+        F.size(F.array_distinct(F.transform("_hashes", lambda h, i: F.xxhash64(h, F.floor(i / BLOCK))))).alias("_distinct_words"))
     for step in (1, 2):
         df = df.withColumn("_hashes", _joined("_hashes", step))
     # a repeated window needs repeated runs of four words, which most texts do not have

@@ -58,6 +58,17 @@ def test_quality_counts_match_a_plain_count(docs, made_up_texts):
         assert not (r.kept and r.base_failed)
 
 
+def test_quality_does_not_depend_on_length(spark):
+    rng = random.Random(2)
+    words = ["the", "of", *(f"word{i}" for i in range(600))]
+    texts = [" ".join(rng.choices(words, k=n)) + " the" * (n // 20) for n in (1000, 10_000, 100_000)]
+    texts = [" ".join(rng.sample(t.split(), len(t.split()))) for t in texts]
+    texts.append(" ".join(rng.choices(words[:30], k=20_000)))  # few words in every part
+    found = rows(quality.judge_quality(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [found[i].kept for i in range(4)] == [True, True, True, False]
+    assert abs(found[1].distinct_word_ratio - found[2].distinct_word_ratio) < 0.02
+
+
 def shingles(text):
     words = WORD(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
