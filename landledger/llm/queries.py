@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landledger.llm import decontamination, language, near_duplicates, packing, private_data, quality, token_counts, toxicity, web_archive
+from landledger.llm import byte_pairs, decontamination, language, near_duplicates, packing, private_data, quality, token_counts, toxicity, web_archive
 from landledger.llm.storage import scratch_path
 from landledger.sources.tables import read_table
 
@@ -79,3 +79,8 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold passages of the benchmark."""
     return decontamination.find_benchmark_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text encoded into tokens and decoded again, as digests."""
+    return byte_pairs.digest_round_trip(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json").decode())

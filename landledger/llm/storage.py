@@ -19,6 +19,28 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once and return it as read back."""
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return Scratch(df.sparkSession).store(df, purpose)
+
+
+class Scratch:
+    """Stored tables of one run, which removes them when later steps no longer read them."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self.tables: list[tuple[DataFrame, str]] = []
+
+    def store(self, df: DataFrame, purpose: str) -> DataFrame:
+        """Write ``df`` once and return it as read back."""
+        path = scratch_path(self.spark, purpose)
+        df.write.parquet(path)
+        back = self.spark.read.schema(df.schema).parquet(path)
+        self.tables.append((back, path))
+        return back
+
+    def remove(self, *tables: DataFrame) -> None:
+        """Delete tables that this object stored. What reads them must have run before."""
+        for table in tables:
+            for entry in [e for e in self.tables if e[0] is table]:
+                path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(entry[1])
+                path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+                self.tables.remove(entry)

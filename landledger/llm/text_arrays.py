@@ -27,26 +27,27 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def groups(texts: list) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def groups(texts: list, fold: bool = True) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Split texts into runs of about ``GROUP_BYTES``: first and last index, joined bytes, start of each text.
 
-    A null text counts as empty. A text above the limit forms a run of its own.
+    A null text counts as empty. A text above the limit forms a run of its own. Without ``fold``, A-Z stay as they are.
     """
     first, size, parts = 0, 0, []
     for i, text in enumerate(texts):
         data = (text or "").encode("utf-8", "surrogatepass")
         if parts and size + len(data) > GROUP_BYTES:
-            yield first, i, *_joined(parts)
+            yield first, i, *_joined(parts, fold)
             first, size, parts = i, 0, []
         parts.append(data)
         size += len(data) + 1
     if parts:
-        yield first, len(texts), *_joined(parts)
+        yield first, len(texts), *_joined(parts, fold)
 
 
-def _joined(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _joined(parts: list[bytes], fold: bool) -> tuple[np.ndarray, np.ndarray]:
     starts = np.cumsum([0] + [len(p) + 1 for p in parts])
-    return _FOLD[np.frombuffer(b" ".join(parts) + b" ", dtype=np.uint8)], starts
+    data = np.frombuffer(b" ".join(parts) + b" ", dtype=np.uint8)
+    return _FOLD[data] if fold else data, starts
 
 
 def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -56,8 +57,27 @@ def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return change[::2], change[1::2]
 
 
+def _parts(data: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Space-terminated data in parts of about ``GROUP_BYTES`` that end between words, each with its place."""
+    start = 0
+    while start < len(data):
+        stop = start + GROUP_BYTES
+        while stop < len(data) and not _IS_SPACE[data[stop - 1]]:
+            spaces = np.flatnonzero(_IS_SPACE[data[stop:stop + GROUP_BYTES]])
+            stop += int(spaces[0]) + 1 if len(spaces) else GROUP_BYTES
+        yield start, data[start:stop]
+        start = stop
+
+
 def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First byte and 64-bit hash of each word."""
+    """First byte and 64-bit hash of each word. Long texts are read in parts, so that little memory is used beyond the result."""
+    found = [(at + starts, hashes) for at, part in _parts(data) for starts, hashes in [_hashes_of_part(part)]]
+    if len(found) == 1:
+        return found[0]
+    return np.concatenate([np.zeros(0, np.int64), *(s for s, _ in found)]), np.concatenate([np.zeros(0, np.uint64), *(h for _, h in found)])
+
+
+def _hashes_of_part(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts, ends = word_bounds(data)
     if not len(starts):
         return starts, np.zeros(0, dtype=np.uint64)
