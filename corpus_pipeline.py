@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from landledger.llm import decontamination, near_duplicates, packing, private_data, quality
 from landledger.llm.queries import tokenizer_file
-from landledger.llm.storage import stored
+from landledger.sources.scratch import stored
 from landledger.sources.tables import read_table
 
 
@@ -37,9 +37,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages of the benchmark. Whether a document has some depends on its text alone, so texts name the rows."""
-    digest = F.sha2("text", 256)
-    found = decontamination.find_benchmark_passages(docs.select(digest.alias("digest"), "text"), read_table(spark, folder, "benchmark"), id_column="digest")
-    return docs.join(found.filter("contaminated").select("digest").distinct(), digest == F.col("digest"), "left_anti")
+    rows = docs.select(F.struct("*").alias("row"), F.sha2("text", 256).alias("digest"), "text")
+    found = decontamination.find_benchmark_passages(rows.select("digest", "text"), read_table(spark, folder, "benchmark"), id_column="digest")
+    return rows.join(found.filter("contaminated").select("digest").distinct(), "digest", "left_anti").select("row.*")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

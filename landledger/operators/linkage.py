@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landledger.functions.address import normalize, space_joined
+from landledger.operators.components import connected_components
 
 COMPONENTS = ["house_number", "direction", "street_name", "street_type"]
 MATCH_KEYS = ["house_number", "direction", "street_name"]
@@ -176,42 +177,29 @@ def fuzzy_street_matches(unmatched: DataFrame, parcels_norm: DataFrame, max_edit
                        F.col("_b.distance").cast("int").alias("distance"))
 
 
-def connected_clusters(addresses_norm: DataFrame, parcels_norm: DataFrame, checkpoint=None) -> DataFrame:
+def connected_clusters(addresses_norm: DataFrame, parcels_norm: DataFrame) -> DataFrame:
     """Connected components of addresses and parcels joined by any candidate component match.
 
     Every (address, parcel) pair that matches on number, direction and name
     is an edge. Instead of emitting those pairs, each match key becomes a hub
-    node linked to its addresses and parcels, which keeps the same components
-    while the edge count stays linear. Only hubs with at least one address and
-    one parcel carry edges. Components are found by min-label propagation
-    between hubs and parcel ids (labels are parcel ids, so the final label is
-    the component's lowest parcel id), one pair of aggregations per round,
-    until no label changes.
-    ``checkpoint`` (a callable DataFrame -> DataFrame) cuts the lineage each
-    round; it is required for long chains on a cluster.
+    node linked to its parcels, and addresses follow their hub. That keeps the
+    same components while the number of links stays linear. Only hubs with at
+    least one address and one parcel count. A cluster is named by its lowest
+    parcel id, as hubs come after parcels in the order of nodes.
     """
     cols = [f"normalized_{k}" for k in MATCH_KEYS]
     hub = F.concat_ws("\u0001", *[F.col(c) for c in cols]).alias("hub")
     a = matchable(addresses_norm).select(F.col("id").alias("address_key"), hub)
     p = matchable(parcels_norm).select(F.col("id").alias("parcel_id"), hub).distinct()
-    live = a.select("hub").distinct().join(p.select("hub").distinct(), "hub")
-    edges = p.join(live, "hub")
-    labels = edges.groupBy("parcel_id").agg(F.min("parcel_id").alias("label"))
-    while True:
-        hub_label = edges.join(labels, "parcel_id").groupBy("hub").agg(F.min("label").alias("label"))
-        new = edges.join(hub_label, "hub").groupBy("parcel_id").agg(F.min("label").alias("label"))
-        if checkpoint is not None:
-            new = checkpoint(new)
-        changed = (new.join(labels.withColumnRenamed("label", "_old"), "parcel_id")
-                   .filter(F.col("label") != F.col("_old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    hub_label = edges.join(labels, "parcel_id").groupBy("hub").agg(F.min("label").alias("cluster_id"))
-    addr_nodes = a.join(hub_label, "hub").select(F.lit("address").alias("node_type"),
-                                                 F.col("address_key").cast("string").alias("node_id"), "cluster_id")
-    parcel_nodes = labels.select(F.lit("parcel").alias("node_type"), F.col("parcel_id").alias("node_id"),
-                                 F.col("label").alias("cluster_id"))
-    nodes = addr_nodes.unionByName(parcel_nodes)
+    live = p.join(a.select("hub").distinct(), "hub", "left_semi")
+
+    def node(kind: int, name: str):
+        return F.struct(F.lit(kind).alias("kind"), F.col(name).alias("name"))
+
+    found = connected_components(live.select(node(0, "parcel_id").alias("a"), node(1, "hub").alias("b")))
+    found = found.select("node.kind", "node.name", F.col("component.name").alias("cluster_id"))
+    addresses = a.join(found.filter("kind = 1").select(F.col("name").alias("hub"), "cluster_id"), "hub")
+    nodes = (addresses.select(F.lit("address").alias("node_type"), F.col("address_key").cast("string").alias("node_id"), "cluster_id")
+             .unionByName(found.filter("kind = 0").select(F.lit("parcel").alias("node_type"), F.col("name").alias("node_id"), "cluster_id")))
     sizes = nodes.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return nodes.join(sizes, "cluster_id").select("node_type", "node_id", "cluster_id", "cluster_size")

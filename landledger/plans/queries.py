@@ -362,9 +362,7 @@ def fuzzy_street_match_unlinked(spark: SparkSession, folder: str) -> DataFrame:
 
 def address_parcel_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Connected clusters of addresses and parcels through every candidate component match."""
-    from landledger.plans.workspace import lineage_cutter
-    addresses, parcels = link_inputs(Inputs(spark, folder))
-    return linkage.connected_clusters(addresses, parcels, checkpoint=lineage_cutter(spark))
+    return linkage.connected_clusters(*link_inputs(Inputs(spark, folder)))
 
 
 # Jobs run end to end.

@@ -6,7 +6,6 @@ import random
 from pyspark.sql import functions as F
 
 from landledger.operators import linkage, spatial
-from landledger.plans.workspace import lineage_cutter
 
 
 def _lev(a, b):
@@ -54,7 +53,7 @@ def test_clusters_equal_union_find(spark):
     a = spark.createDataFrame(addr, "id bigint, " + cols)
     p = spark.createDataFrame(parc, "id string, " + cols)
     got = {(r.node_type, r.node_id): (r.cluster_id, r.cluster_size)
-           for r in linkage.connected_clusters(a, p, checkpoint=lineage_cutter(spark)).collect()}
+           for r in linkage.connected_clusters(a, p).collect()}
     parent = {}
 
     def find(x):
