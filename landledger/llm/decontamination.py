@@ -24,7 +24,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landledger.llm.storage import stored
+from landledger.sources.scratch import stored
 
 WINDOW = 10
 SHINGLE = 3
@@ -73,7 +73,7 @@ def _shingle_places(docs: DataFrame, shingles: DataFrame, id_column: str, text_c
     """
     widths = sorted(r[0] for r in shingles.select("width").distinct().collect()) or [SHINGLE]  # at most SHINGLE values
     marker = docs.sparkSession.range(1).select(F.lit(0).cast("long").alias("shingle"))
-    wanted = stored(shingles.select("shingle").union(marker).distinct().coalesce(1), "benchmark-shingles")
+    wanted = stored(shingles.select("shingle").union(marker).distinct(), "benchmark-shingles")
     text = docs.select(F.col(id_column).alias("doc"), F.xxhash64(id_column, text_column).alias("key"), F.transform(_words(F.col(text_column)), lambda word: F.xxhash64(word)).alias("w"))
     found = None
     for width in widths:

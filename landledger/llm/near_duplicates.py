@@ -25,12 +25,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landledger.llm.components import connected_components
-from landledger.llm.storage import stored
+from landledger.operators.components import connected_components
+from landledger.sources.scratch import Scratch
 from landledger.llm.text_arrays import shingle_sets
 
 COUNTERS = 1 << 20
 CHUNKS = 64
+PARTNERS = 1000
 
 
 def _count_shingles(texts: DataFrame) -> np.ndarray:
@@ -83,19 +84,33 @@ def _enough(shared: Column, n1: Column, n2: Column, percent: int) -> Column:
     return 100 * shared >= percent * (n1 + n2 - shared)
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``-``b`` of documents whose shingle sets are similar."""
-    def similar(first: pd.Series, second: pd.Series) -> pd.Series:
-        return pd.Series([100 * len(c := np.intersect1d(a, b, assume_unique=True)) >= percent * (len(a) + len(b) - len(c))
-                          for a, b in zip(shingle_sets(first.tolist()), shingle_sets(second.tolist()), strict=True)], dtype="bool")
+def _verified(scratch: Scratch, pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``-``b`` of documents whose shingle sets are similar.
 
-    pairs = stored(pairs, "candidate-pairs")
-    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidate-ids")  # of known size, so that few are broadcast
-    needed = texts.join(ids, "id", "left_semi")
-    needed = stored(needed.dropDuplicates(["id"]), "candidate-texts")
-    both = (pairs.join(needed.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(needed.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
-    return both.filter(F.pandas_udf(similar, "boolean")("text_a", "text_b")).select("a", "b")
+    All partners of a document ``a`` travel to where its text is, so each pair moves one text. A document with very many
+    partners is sent to several tasks, one for every ``PARTNERS`` of them.
+    """
+    def similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own = np.zeros(0, dtype=np.uint64)
+        for batch in batches:
+            found = []
+            for a, b, shingles in zip(batch["a"], batch["id"], shingle_sets(batch["text"].tolist()), strict=True):
+                if a == b:
+                    own = shingles
+                    continue
+                common = len(np.intersect1d(own, shingles, assume_unique=True))
+                if 100 * common >= percent * (len(own) + len(shingles) - common):
+                    found.append((a, b))
+            yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    pairs = scratch.store(pairs, "candidate-pairs")
+    tasks = pairs.groupBy("a").agg((1 + F.count(F.lit(1)) / PARTNERS).cast("long").alias("tasks"))
+    placed = pairs.join(tasks, "a").select("a", F.expr("pmod(xxhash64(b), tasks)").alias("task"), F.col("b").alias("id"))
+    wanted = scratch.store(placed.union(placed.select("a", "task", F.col("a").alias("id")).distinct()), "candidate-places")
+    together = texts.join(wanted, "id").repartition("a", "task").sortWithinPartitions("a", "task", F.col("id") != F.col("a"))
+    links = scratch.store(together.select("a", "id", "text").mapInPandas(similar, "a long, b long"), "links")
+    scratch.remove(pairs, wanted)
+    return links
 
 
 def link_near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -105,16 +120,17 @@ def link_near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "d
     have no words link with nothing. Repeated rows are linked like copies. Ids must not be null.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    sets = stored(_prefixes(texts, percent), "shingle-prefixes")
+    scratch = Scratch(docs.sparkSession)
+    sets = scratch.store(_prefixes(texts, percent), "shingle-prefixes")
     name = ["n", "s1", "s2"]
     classes = (sets.filter("n > 0").groupBy(*name).agg(F.min("id").alias("class"), F.min_by("prefix", "id").alias("prefix"))
                .withColumn("p", F.xxhash64("n", "prefix")))
-    classes = stored(classes, "shingle-classes")
+    classes = scratch.store(classes, "shingle-classes")
     members = classes.select("class", "n", "p")
     groups = classes.groupBy("n", "p").agg(F.min("class").alias("g"), F.min_by("prefix", "class").alias("prefix"))
     every = groups.select("g", "n", F.posexplode("prefix").alias("i", "token"))
     shared = every.groupBy("token").agg(F.count(F.lit(1)).alias("k"), F.min(F.struct("i", "n", "g")).alias("hub")).filter("k > 1")
-    index = stored(every.join(shared.select("token", "hub"), "token"), "shared-shingles")
+    index = scratch.store(every.join(shared.select("token", "hub"), "token"), "shared-shingles")
 
     def fits(i: Column, n: Column, j: Column, m: Column) -> Column:  # when this shingle is the first that both share
         return _enough(F.least(n - i, m - j), n, m, percent)
@@ -123,16 +139,16 @@ def link_near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "d
              .select(F.col("hub.g").alias("a"), F.col("g").alias("b")))
     grouped = members.join(groups.select("n", "p", "g"), ["n", "p"])
     inside = grouped.filter("g <> class").select(F.col("g").alias("a"), F.col("class").alias("b"))
-    links = stored(_verified(stars.union(inside).distinct(), texts, percent), "first-links")
+    links = _verified(scratch, stars.union(inside).distinct(), texts, percent)
 
     found = connected_components(links)
-    grouped = stored(grouped.join(found.withColumnRenamed("node", "class"), "class", "left")
+    grouped = scratch.store(grouped.join(found.withColumnRenamed("node", "class"), "class", "left")
                      .select("g", "class", F.coalesce("component", "class").alias("c")), "grouped-classes")
     of_group = grouped.groupBy("g").agg(F.min("c").alias("c"), (F.min("c") < F.max("c")).alias("mixed"))
     placed = index.drop("hub").join(of_group, "g")
     apart = (placed.groupBy("token", "c").agg(F.count(F.lit(1)).alias("k"), F.max("mixed").alias("mixed")).groupBy("token")
              .agg(F.max_by("c", "k").alias("main"), F.count(F.lit(1)).alias("cs"), F.max("mixed").alias("any_mixed")).filter("cs > 1 OR any_mixed"))
-    placed = stored(placed.join(apart.select("token", "main"), "token"), "open-shingles")
+    placed = scratch.store(placed.join(apart.select("token", "main"), "token"), "open-shingles")
     x, y = placed.filter("c <> main OR mixed").alias("x"), placed.alias("y")
     pairs = (x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.g") != F.col("y.g")) & ((F.col("x.c") != F.col("y.c")) | F.col("x.mixed") | F.col("y.mixed"))
                     & fits(F.col("x.i"), F.col("x.n"), F.col("y.i"), F.col("y.n")))
@@ -140,7 +156,8 @@ def link_near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "d
     pairs = pairs.union(of_group.filter("mixed").select("g", F.col("g").alias("h"))).distinct()
     second = grouped.select(F.col("g").alias("h"), F.col("class").alias("b"), F.col("c").alias("d"))
     pairs = pairs.join(grouped, "g").join(second, "h").filter("c <> d").select(F.least("class", "b").alias("a"), F.greatest("class", "b").alias("b")).distinct()
-    found = connected_components(links.union(_verified(pairs, texts, percent)))
+    found = connected_components(links.union(_verified(scratch, pairs, texts, percent)))
+    scratch.remove(index, grouped, placed, links)
 
     named = classes.select(*name, "class").join(found.withColumnRenamed("node", "class"), "class", "left")
     return (sets.select("id", *name).join(named, name, "left")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landledger.llm import byte_pairs, decontamination, language, near_duplicates, packing, private_data, quality, token_counts, toxicity, web_archive
-from landledger.llm.storage import scratch_path
+from landledger.sources.scratch import scratch_path
 from landledger.sources.tables import read_table
 
 
@@ -56,8 +56,7 @@ def document_language(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, learned from four fifths of the labelled documents."""
     docs = read_table(spark, folder, "documents")
-    labels = read_table(spark, folder, "labels").filter(~_share(0, 5)).select("doc_id", "toxic")
-    model = toxicity.learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.learn_toxicity(docs, read_table(spark, folder, "labels").filter(~_share(0, 5)))
     return toxicity.score_toxicity(docs, model).select("doc_id", _share(0, 5).alias("held_out"), "score", "predicted")
 
 

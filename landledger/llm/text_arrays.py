@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-GROUP_BYTES = 2_000_000
+GROUP_BYTES = 500_000
 SPACES = b" \t\n\v\f\r"
 
 _FOLD = np.arange(256, dtype=np.uint8)

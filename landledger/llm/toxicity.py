@@ -25,8 +25,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from landledger.llm.text_arrays import groups, word_bounds
+from landledger.sources.scratch import Scratch
 
 #: Places for subsequences in the lower half of a weight table, and for word beginnings in the upper half.
 SIZE = 1 << 21
@@ -124,7 +126,7 @@ def _spread(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _fit_machine(words: list[str], positive: np.ndarray, weight: np.ndarray, landmarks: list[str]) -> np.ndarray:
     """Train on labelled words in the landmarks' Nystroem space; return the folded weight table."""
     found, row, value = _spread(landmarks)
-    kernel = np.zeros((len(words), len(landmarks)))
+    kernel = np.zeros((len(words), len(landmarks)), dtype=np.float32)
     between = np.zeros((len(landmarks), len(landmarks)))
     f, r, v = _spread(words)
     for k in range(len(landmarks)):
@@ -135,12 +137,19 @@ def _fit_machine(words: list[str], positive: np.ndarray, weight: np.ndarray, lan
     values, vectors = np.linalg.eigh(between)
     keep = values > 1e-6
     whiten = vectors[:, keep] / np.sqrt(values[keep])
-    x, y = np.c_[kernel @ whiten, np.ones(len(words))], np.where(positive, 1.0, -1.0)
+    x, y = np.c_[kernel @ whiten.astype(np.float32), np.ones(len(words), dtype=np.float32)], np.where(positive, 1.0, -1.0)
+    del kernel
     w = np.zeros(x.shape[1])
     for _ in range(30):  # Newton steps on the squared hinge loss
-        inside = y * (x @ w) < 1
-        xi, ci = x[inside], weight[inside]
-        new = np.linalg.solve((xi * ci[:, None]).T @ xi + 1e-2 * np.eye(len(w)), (xi * ci[:, None]).T @ y[inside])
+        inside = np.flatnonzero(y * (x @ w) < 1)
+        square, target = 1e-2 * np.eye(len(w)), np.zeros(len(w))
+        for at in range(0, len(inside), 2000):
+            some = inside[at:at + 2000]
+            xi = x[some].astype(np.float64)
+            weighted = (xi * weight[some, None]).T
+            square += weighted @ xi
+            target += weighted @ y[some]
+        new = np.linalg.solve(square, target)
         if np.allclose(new, w, atol=1e-6):
             break
         w = new
@@ -155,9 +164,10 @@ def _with_letter(word: str, place: int) -> str:
 
 
 def fit(texts: list[str], toxic: np.ndarray, n_landmarks: int = 512, rounds: int = 3) -> ToxicityModel:
-    """Train on labelled texts held in memory. Without both labels, every text scores 0."""
+    """Train on labelled texts held in memory. Unless both labels occur on texts with words, every text scores 0."""
     toxic = np.asarray(toxic, dtype=bool)
-    if toxic.all() or not toxic.any():
+    worded = {bool(label) for text, label in zip(texts, toxic, strict=True) if text.split()}
+    if len(worded) < 2:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), 1.0, np.inf)
     seen = [sorted(set(t.lower().split())) for t in texts]
     vocabulary = sorted(set().union(*seen))
@@ -205,22 +215,32 @@ def fit(texts: list[str], toxic: np.ndarray, n_landmarks: int = 512, rounds: int
     return ToxicityModel(found, table[found].astype(np.float32), 6 / max(best.std(), 1e-6), middle)
 
 
-def learn_toxicity(labelled: DataFrame, documents_per_label: int = 3000, bytes_per_label: int = 12_000_000,
-                   text_column: str = "text", label_column: str = "toxic") -> ToxicityModel:
-    """Train on a bounded sample: per label, the documents with the smallest text hashes, up to both limits."""
-    known = labelled.select(F.col(label_column).cast("int").alias("toxic"), F.col(text_column).alias("text")).filter("text IS NOT NULL")
-    texts, toxic = [], []
+def learn_toxicity(docs: DataFrame, labels: DataFrame, documents_per_label: int = 3000, characters_per_label: int = 12_000_000, longest_text: int = 16_000,
+                   id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic") -> ToxicityModel:
+    """Train on a bounded sample of the documents that ``labels`` marks 0 or 1.
+
+    Per label these are the different texts with the smallest hashes, up to both limits, and none longer than
+    ``longest_text`` characters, so that one document cannot fill the sample. They are chosen by hash and length alone.
+    Only chosen texts reach Spark's driver, whatever the size of the tables.
+    """
+    known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("toxic")).filter("toxic IN (0, 1)")
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).filter(F.length("text") <= longest_text)
+    scratch = Scratch(docs.sparkSession)
+    hashes = texts.select("id", F.xxhash64("text").alias("hash"), F.length("text").alias("size"))
+    found = scratch.store(hashes.join(known, "id").groupBy("toxic", "hash").agg(F.min("size").alias("size"), F.min("id").alias("id")), "labelled-texts")
+    chosen = []
     for label in (0, 1):
-        rows = (known.filter(F.col("toxic") == label).filter(F.length("text") <= bytes_per_label // documents_per_label * 4)
-                .orderBy(F.xxhash64("text"), "text").limit(documents_per_label).collect())
         size = 0
-        for row in rows:
-            size += len(row["text"])
-            if size > bytes_per_label:
+        for row in found.filter(F.col("toxic") == label).orderBy("hash").limit(documents_per_label).collect():
+            size += row["size"]
+            if size > characters_per_label:
                 break
-            texts.append(row["text"])
-            toxic.append(bool(label))
-    return fit(texts, np.array(toxic, dtype=bool))
+            chosen.append((row["id"], row["hash"], label))
+    scratch.remove(found)
+    few = docs.sparkSession.createDataFrame(chosen, StructType([texts.schema["id"], StructField("hash", LongType()), StructField("label", IntegerType())]))
+    sample = texts.join(F.broadcast(few), "id").filter(F.xxhash64("text") == F.col("hash")).select("hash", "label", "text").dropDuplicates(["hash", "label"])
+    rows = sorted(sample.collect(), key=lambda r: (r["label"], r["hash"]))
+    return fit([r["text"] for r in rows], np.array([r["label"] == 1 for r in rows], dtype=bool))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
