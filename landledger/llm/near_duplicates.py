@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landledger.operators.components import connected_components
@@ -31,7 +31,11 @@ from landledger.llm.text_arrays import shingle_sets
 
 COUNTERS = 1 << 20
 CHUNKS = 64
-PARTNERS = 1000
+#: Steps of rarity for each doubling of a count.
+LEVELS = 8
+PARTNERS = 200
+#: Shingles found in more documents than this are looked up by several tasks.
+SHARED_BY_MANY = 100_000
 
 
 def _count_shingles(texts: DataFrame) -> np.ndarray:
@@ -61,7 +65,7 @@ def _count_shingles(texts: DataFrame) -> np.ndarray:
 def _prefixes(texts: DataFrame, percent: int) -> DataFrame:
     """Each document's set size, two hashes that name its set, and its rarest shingles in order."""
     counts = _count_shingles(texts)
-    level = np.minimum(8 * np.log2(counts + 1.0), 500).astype(np.uint16)
+    level = np.minimum(LEVELS * np.log2(counts + 1.0), 500).astype(np.uint16)
     shared = texts.sparkSession.sparkContext.broadcast(level)  # 2 MB at every input size
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -121,21 +125,28 @@ def link_near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "d
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     scratch = Scratch(docs.sparkSession)
-    sets = scratch.store(_prefixes(texts, percent), "shingle-prefixes")
+    described = scratch.store(_prefixes(texts, percent), "shingle-prefixes")
     name = ["n", "s1", "s2"]
-    classes = (sets.filter("n > 0").groupBy(*name).agg(F.min("id").alias("class"), F.min_by("prefix", "id").alias("prefix"))
+    sets = scratch.store(described.select("id", *name), "shingle-sets")
+    classes = (described.filter("n > 0").groupBy(*name).agg(F.min("id").alias("class"), F.min_by("prefix", "id").alias("prefix"))
                .withColumn("p", F.xxhash64("n", "prefix")))
     classes = scratch.store(classes, "shingle-classes")
+    scratch.remove(described)
     members = classes.select("class", "n", "p")
     groups = classes.groupBy("n", "p").agg(F.min("class").alias("g"), F.min_by("prefix", "class").alias("prefix"))
     every = groups.select("g", "n", F.posexplode("prefix").alias("i", "token"))
-    shared = every.groupBy("token").agg(F.count(F.lit(1)).alias("k"), F.min(F.struct("i", "n", "g")).alias("hub")).filter("k > 1")
-    index = scratch.store(every.join(shared.select("token", "hub"), "token"), "shared-shingles")
+    documents = F.pow(F.lit(2.0), F.shiftrightunsigned("token", 54) / LEVELS)  # about how many hold this shingle
+    every = every.withColumn("tasks", (1 + documents / SHARED_BY_MANY).cast("int")).withColumn("task", F.expr("pmod(xxhash64(g), tasks)"))
+    same = Window.partitionBy("token", "task")
+    index = every.select("g", "n", "i", "token", "tasks", F.count(F.lit(1)).over(same).alias("k"), F.min(F.struct("i", "n", "g")).over(same).alias("hub"))
+    index = scratch.store(index.filter("k > 1 OR tasks > 1").drop("k"), "shared-shingles")
+    heads = index.filter("tasks > 1 AND g = hub.g").drop("hub")
+    heads = heads.join(heads.groupBy("token").agg(F.min(F.struct("i", "n", "g")).alias("hub")), "token")
 
     def fits(i: Column, n: Column, j: Column, m: Column) -> Column:  # when this shingle is the first that both share
         return _enough(F.least(n - i, m - j), n, m, percent)
 
-    stars = (index.filter("g <> hub.g").filter(fits(F.col("i"), F.col("n"), F.col("hub.i"), F.col("hub.n")))
+    stars = (index.select("g", "n", "i", "hub").union(heads.select("g", "n", "i", "hub")).filter("g <> hub.g").filter(fits(F.col("i"), F.col("n"), F.col("hub.i"), F.col("hub.n")))
              .select(F.col("hub.g").alias("a"), F.col("g").alias("b")))
     grouped = members.join(groups.select("n", "p", "g"), ["n", "p"])
     inside = grouped.filter("g <> class").select(F.col("g").alias("a"), F.col("class").alias("b"))
@@ -145,7 +156,7 @@ def link_near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "d
     grouped = scratch.store(grouped.join(found.withColumnRenamed("node", "class"), "class", "left")
                      .select("g", "class", F.coalesce("component", "class").alias("c")), "grouped-classes")
     of_group = grouped.groupBy("g").agg(F.min("c").alias("c"), (F.min("c") < F.max("c")).alias("mixed"))
-    placed = index.drop("hub").join(of_group, "g")
+    placed = index.drop("hub", "tasks").join(of_group, "g")
     apart = (placed.groupBy("token", "c").agg(F.count(F.lit(1)).alias("k"), F.max("mixed").alias("mixed")).groupBy("token")
              .agg(F.max_by("c", "k").alias("main"), F.count(F.lit(1)).alias("cs"), F.max("mixed").alias("any_mixed")).filter("cs > 1 OR any_mixed"))
     placed = scratch.store(placed.join(apart.select("token", "main"), "token"), "open-shingles")
