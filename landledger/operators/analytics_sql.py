@@ -101,6 +101,28 @@ WHERE address_key IS NOT NULL AND start_date <= DATE '2023-06-30' AND end_date >
 _SPELL_QUARTERS = f"""(SELECT s.*, (SELECT count(*) FROM {_PERIODS} p WHERE p.start_date BETWEEN s.start_date AND s.end_date) AS quarters
    FROM spells s)"""
 
+VACANCY_SURVIVAL_BY_ZIP_SQL = f"""
+WITH numbers AS (SELECT start_date, row_number() OVER (ORDER BY start_date) AS n FROM {_PERIODS}),
+seen AS (
+  SELECT address_key, n, max(coalesce(address_vacancy_indicator = 'Y', false)) AS vacant,
+         min(CASE WHEN address_vacancy_indicator = 'Y' THEN zip_code END) AS zip_code
+  FROM ({PANEL_SQL}) JOIN numbers USING (start_date) WHERE address_key <> 0 GROUP BY address_key, n
+),
+placed AS (
+  SELECT *, max(n) OVER (PARTITION BY address_key) AS last_seen,
+         row_number() OVER (PARTITION BY address_key ORDER BY n) - row_number() OVER (PARTITION BY address_key, vacant ORDER BY n) AS run
+  FROM seen
+),
+vacancies AS (
+  SELECT address_key, run, min(n) AS first, max(n) AS last, max(last_seen) AS last_seen, min(zip_code) AS zip_code
+  FROM placed WHERE vacant GROUP BY address_key, run
+)
+SELECT zip_code, q::INTEGER AS quarters, count(*) FILTER (WHERE last_seen >= first + q) AS followed,
+       count(*) FILTER (WHERE last >= first + q) AS still_vacant,
+       count(*) FILTER (WHERE last >= first + q) / nullif(count(*) FILTER (WHERE last_seen >= first + q), 0) AS survival_share
+FROM vacancies, (VALUES (1), (2), (4), (8)) AS steps(q) GROUP BY zip_code, q
+"""
+
 VACANT_SPELL_LENGTHS_SQL = f"""
 SELECT CAST(quarters AS INTEGER) AS length_quarters, count(*) AS n_spells,
        count(*) FILTER (WHERE end_date = (SELECT max(end_date) FROM {_PERIODS})) AS n_open

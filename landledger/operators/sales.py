@@ -8,6 +8,8 @@ with guarded expressions, so a bad value is null rather than a failed job.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -94,29 +96,34 @@ def load_sales(manifests: DataFrame, layouts: DataFrame, lines: DataFrame,
 QUARANTINE_RULES = ["field_count", "sale_id", "sale_date", "amt_sale_price", "coordinates", "out_of_period"]
 
 
+def broken_rule(fields):
+    """The first rule that a data line breaks, else null."""
+    by_col = {f.name: f.source_name for f in fields if f.source_name}
+
+    def raw(col):
+        return field_by_name(by_col[col])
+
+    sale_date = iso_date(raw("sale_date"))
+    return (F.when(F.size("fields") != F.size("header"), F.lit("field_count"))
+            .when(raw("sale_id").isNull() | integer_text_to_long(raw("sale_id")).isNull(), F.lit("sale_id"))
+            .when(raw("sale_date").isNotNull() & sale_date.isNull(), F.lit("sale_date"))
+            .when(raw("amt_sale_price").isNotNull() & decimal_text(raw("amt_sale_price")).isNull(), F.lit("amt_sale_price"))
+            .when((raw("longitude").isNotNull() & number_text(raw("longitude")).isNull())
+                  | (raw("latitude").isNotNull() & number_text(raw("latitude")).isNull()), F.lit("coordinates"))
+            .when((sale_date < F.col("start_date")) | (sale_date > F.col("end_date")), F.lit("out_of_period")))
+
+
 def quarantine(manifests: DataFrame, layouts: DataFrame, lines: DataFrame) -> DataFrame:
     """Data lines breaking a rule, each with the first rule broken and the raw line."""
-    parts = []
-    for fields, data in parsed_sales_lines(manifests, layouts, lines):
-        by_col = {f.name: f.source_name for f in fields if f.source_name}
-
-        def raw(col):
-            return field_by_name(by_col[col])
-
-        sale_date = iso_date(raw("sale_date"))
-        reason = (F.when(F.size("fields") != F.size("header"), F.lit("field_count"))
-                  .when(raw("sale_id").isNull() | integer_text_to_long(raw("sale_id")).isNull(), F.lit("sale_id"))
-                  .when(raw("sale_date").isNotNull() & sale_date.isNull(), F.lit("sale_date"))
-                  .when(raw("amt_sale_price").isNotNull() & decimal_text(raw("amt_sale_price")).isNull(),
-                        F.lit("amt_sale_price"))
-                  .when((raw("longitude").isNotNull() & number_text(raw("longitude")).isNull())
-                        | (raw("latitude").isNotNull() & number_text(raw("latitude")).isNull()), F.lit("coordinates"))
-                  .when((sale_date < F.col("start_date")) | (sale_date > F.col("end_date")), F.lit("out_of_period")))
-        parts.append(data.select("file_path", "line_no", reason.alias("reason"), "line"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.filter(F.col("reason").isNotNull())
+    parts = [data.select("file_path", "line_no", broken_rule(fields).alias("reason"), "line")
+             for fields, data in parsed_sales_lines(manifests, layouts, lines)]
+    return reduce(DataFrame.unionByName, parts).filter(F.col("reason").isNotNull())
+
+
+def valid_sales(manifests: DataFrame, layouts: DataFrame, lines: DataFrame) -> DataFrame:
+    """Typed sales of the data lines that break no rule."""
+    parts = [typed_sales(fields, data.filter(broken_rule(fields).isNull())) for fields, data in parsed_sales_lines(manifests, layouts, lines)]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def by_year_neighborhood(sales: DataFrame) -> DataFrame:

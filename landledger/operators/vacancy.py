@@ -273,3 +273,40 @@ def parcel_current_vacancy(matches: DataFrame, status: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_addresses"),
         F.count_if(F.coalesce(F.col("in_latest"), F.lit(False))).cast("bigint").alias("n_in_latest"),
         F.count_if(F.coalesce(F.col("in_latest") & F.col("vacant"), F.lit(False))).cast("bigint").alias("n_vacant"))
+
+
+def survival_by_zip(panel: DataFrame, periods: DataFrame, steps: tuple[int, ...] = (1, 2, 4, 8)) -> DataFrame:
+    """Per zip code and number of quarters: vacancies observed that long, and those that lasted as long.
+
+    A vacancy is a run of vacant periods among those where its key has rows. One that is still open counts only up to
+    the key's last period, so that later quarters, where nobody looked, don't count as an end.
+    """
+    numbers = period_index(periods).select("start_date", "period_no")
+    seen = key_periods(panel.filter(F.col("address_key") != SENTINEL_KEY), {"zip_code": F.min(F.when(is_vacant(), F.col("zip_code")))}).join(numbers, "start_date")
+    by_key = Window.partitionBy("address_key")
+    starts = F.col("vacant") & ~F.lag("vacant", 1, False).over(by_key.orderBy("period_no"))
+    runs = (seen.withColumn("starts", starts.cast("int")).withColumn("run", F.sum("starts").over(by_key.orderBy("period_no")))
+            .withColumn("last_seen", F.max("period_no").over(by_key)).filter("vacant").groupBy("address_key", "run")
+            .agg(F.min("period_no").alias("first"), F.max("period_no").alias("last"), F.max("last_seen").alias("last_seen"), F.min("zip_code").alias("zip_code")))
+    counted = (runs.withColumn("quarters", F.explode(F.array(*map(F.lit, steps)))).groupBy("zip_code", "quarters")
+               .agg(F.count_if(F.col("last_seen") >= F.col("first") + F.col("quarters")).alias("followed"),
+                    F.count_if(F.col("last") >= F.col("first") + F.col("quarters")).alias("still_vacant")))
+    return counted.withColumn("survival_share", F.when(F.col("followed") > 0, F.col("still_vacant") / F.col("followed")))
+
+
+def vacancy_around_sale(sales: DataFrame, links: DataFrame, panel: DataFrame, periods: DataFrame) -> DataFrame:
+    """Vacancy rate of sold parcels' addresses by number of periods since the sale (0: that of the sale).
+
+    ``links`` has ``address_key`` and ``parcel_id``. Sales are counted per parcel and period, then per address and period,
+    before they meet the panel, so a parcel with very many sales adds no more rows than the manifest has periods.
+    """
+    numbers = period_index(periods)
+    days = numbers.select(F.explode(F.sequence("start_date", "end_date")).alias("sale_date"), F.col("period_no").alias("sold_no"))
+    sold = sales.select("sale_id", "parcel_id", "sale_date").dropna().distinct().join(days, "sale_date").groupBy("parcel_id", "sold_no").agg(F.count(F.lit(1)).alias("n"))
+    addresses = links.filter(F.col("address_key") != SENTINEL_KEY).select("address_key", "parcel_id")
+    sold = addresses.join(sold, "parcel_id").groupBy("address_key", "sold_no").agg(F.sum("n").alias("n"))
+    seen = key_periods(panel).join(numbers.select("start_date", "period_no"), "start_date")
+    offset = (F.col("period_no") - F.col("sold_no")).cast("int").alias("quarter_offset")
+    return (sold.join(seen, "address_key").groupBy(offset)
+            .agg(F.sum("n").alias("observations"), F.sum(F.when(F.col("vacant"), F.col("n")).otherwise(0)).alias("vacant"))
+            .withColumn("vacancy_rate", F.col("vacant") / F.col("observations")))

@@ -60,6 +60,10 @@ class Inputs:
     def address_points(self) -> DataFrame:
         return self.table("address_points")
 
+    @cached_property
+    def delivered_files(self) -> DataFrame:
+        return self.table("delivered_files")
+
     def shared(self, name: str, build) -> DataFrame:
         """A DataFrame that several branches of one plan read, materialised once.
 

@@ -20,7 +20,9 @@ order  job                  phase  reported count
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -31,13 +33,17 @@ from landledger.operators import incremental as inc
 from landledger.operators import linkage
 from landledger.operators import sales as sales_ops
 from landledger.operators.contracts import require_clean
-from landledger.operators.history import collapse_entities, collapse_spells
-from landledger.operators.panel import snapshot_validation
+from landledger.operators.history import collapse_entities, collapse_spells, merge_spells
+from landledger.operators.panel import VACANCY, snapshot_panel, snapshot_validation
 from landledger.plans.inputs import Inputs, main_city_addresses
+from landledger.sources.deliveries import join_quoted_lines, place_files
+from landledger.sources.scratch import Scratch
 from landledger.sources.store import TableStore
 
 SALES, SNAPSHOTS, SPELLS, ADDRESSES, GEOCODES, LINKS = "sales", "snapshots", "spells", "addresses", "geocodes", "links"
 QUARANTINE = "sales_quarantine"
+#: With each spell table goes the version of the panel that it was made from.
+PANEL_VERSION = "panel_version"
 MAIN_CITY = "LAKEMONT"
 
 
@@ -88,7 +94,8 @@ def load_snapshots(spark: SparkSession, inputs: Inputs, store: TableStore, stric
 
 def address_spells(spark: SparkSession, inputs: Inputs, store: TableStore) -> JobResult:
     """Rebuild the spell table from the published panel."""
-    return JobResult("address_spells", store.replace(SPELLS, collapse_spells(store.read(SNAPSHOTS))), True)
+    version = store.version(SNAPSHOTS)
+    return JobResult("address_spells", store.replace(SPELLS, collapse_spells(store.read(SNAPSHOTS, version)), {PANEL_VERSION: version}), True)
 
 
 def unique_addresses(spark: SparkSession, inputs: Inputs, store: TableStore) -> JobResult:
@@ -160,19 +167,70 @@ def load_new_quarters(spark: SparkSession, inputs: Inputs, store: TableStore) ->
     """Append only the vacancy files whose exact period the published panel does not hold yet."""
     current = store.read(SNAPSHOTS)
     held = current.select("start_date", "end_date") if current is not None else None
-    from landledger.operators.panel import snapshot_panel
     new = snapshot_panel(inputs.manifests, inputs.layouts, inputs.snapshot_lines, skip_periods=held)
     return JobResult("load_new_quarters", store.append(SNAPSHOTS, new), True)
 
 
 def merge_new_quarter(spark: SparkSession, store: TableStore, new_rows: DataFrame) -> JobResult:
     """Upsert the spell table with panel rows of a newly arrived later period."""
-    from landledger.operators.history import merge_spells
     merged = merge_spells(store.read(SPELLS), store.read(SNAPSHOTS), new_rows)
     rows = store.replace(SPELLS, merged)
     return JobResult("merge_new_quarter", rows, True)
 
 
+def _new_files(inputs: Inputs, dataset: str, table: DataFrame | None) -> DataFrame:
+    """Delivered files of a dataset whose exact period the table does not hold."""
+    files = inputs.delivered_files.filter(F.col("dataset") == dataset)
+    return files if table is None else files.join(table.select("start_date", "end_date").distinct(), ["start_date", "end_date"], "left_anti")
+
+
+def load_delivered_sales(spark: SparkSession, inputs: Inputs, store: TableStore) -> JobResult:
+    """Append the good records of newly delivered sales files; reports their number, and the bad ones by broken rule.
+
+    Files are placed below the store's root and loaded from there. Bad records go to the quarantine table first. A run that
+    stopped after that leaves the sales to the next run, which does not write the same file's bad records again.
+    """
+    files = _new_files(inputs, sales_ops.SALES, store.read(SALES))
+    if files.isEmpty():
+        return JobResult("load_delivered_sales", 0, True, {"quarantined": {}})
+    scratch = Scratch(spark)
+    records = scratch.store(join_quoted_lines(place_files(files, f"{store.root}/delivered-{uuid.uuid4().hex}")), "sales-records")
+    files = files.drop("content")
+    bad = scratch.store(sales_ops.quarantine(files, inputs.layouts, records), "bad-records")
+    known = store.read(QUARANTINE)
+    store.append(QUARANTINE, bad if known is None else bad.join(known.select("file_path").distinct(), "file_path", "left_anti").select(*bad.columns))
+    counts = {r["reason"]: r["count"] for r in bad.groupBy("reason").count().collect()}
+    rows = store.append(SALES, sales_ops.valid_sales(files, inputs.layouts, records))
+    scratch.remove(records, bad)
+    return JobResult("load_delivered_sales", rows, True, {"quarantined": counts})
+
+
+def load_late_quarters(spark: SparkSession, inputs: Inputs, store: TableStore) -> JobResult:
+    """Add delivered vacancy files of missing periods to the panel and bring the spells up to date; reports panel rows.
+
+    The spell table knows the panel version it was made from. So a run that stopped between the two tables is completed by
+    the next one, and a run without new files changes nothing.
+    """
+    files, rows = _new_files(inputs, VACANCY, store.read(SNAPSHOTS)), 0
+    if not files.isEmpty():
+        lines = place_files(files, f"{store.root}/delivered-{uuid.uuid4().hex}")
+        rows = store.append(SNAPSHOTS, snapshot_panel(files.drop("content"), inputs.layouts, lines))
+    update_spells(spark, inputs, store)
+    return JobResult("load_late_quarters", rows, True)
+
+
+def update_spells(spark: SparkSession, inputs: Inputs, store: TableStore) -> JobResult:
+    """Merge into the spells all rows that the panel gained since they were made; reports the rows of the new table."""
+    done, now = store.meta(SPELLS).get(PANEL_VERSION), store.version(SNAPSHOTS)
+    if done is None:
+        return address_spells(spark, inputs, store)
+    if done == now:
+        return JobResult("update_spells", 0, True)
+    gained = reduce(DataFrame.unionByName, [store.read_added(SNAPSHOTS, version) for version in range(done + 1, now + 1)])
+    merged = merge_spells(store.read(SPELLS), store.read(SNAPSHOTS, done), gained)
+    return JobResult("update_spells", store.replace(SPELLS, merged, {PANEL_VERSION: now}), True)
+
+
 # The jobs in dependency order, with their phase.
 JOBS = [
     ("load_sales", 1, load_sales),
@@ -199,12 +257,12 @@ class RunFailed(RuntimeError):
 
 
 def run(spark: SparkSession, folder: str, store: TableStore, task: str | None = None,
-        phase: int | None = None) -> list[tuple[int, str, int, JobResult]]:
+        phase: int | None = None, inputs: Inputs | None = None) -> list[tuple[int, str, int, JobResult]]:
     """Run one named job, one phase, or all jobs in order; a failing job does not stop later ones.
 
-    Once all have run, ``RunFailed`` tells of those that failed and why.
+    Once all have run, ``RunFailed`` tells of those that failed and why. ``inputs`` takes the place of the folder's tables.
     """
-    inputs = Inputs(spark, folder)
+    inputs = inputs or Inputs(spark, folder)
     if not store.exists(GEOCODES):
         store.replace(GEOCODES, inputs.geocodes)
     out = []
@@ -221,7 +279,8 @@ def run(spark: SparkSession, folder: str, store: TableStore, task: str | None =
     return out
 
 
-def run_report(spark: SparkSession, results) -> DataFrame:
-    """The run as a table: one row per job with its order, phase, count and success."""
-    rows = [(o, n, p, r.rows_reported, r.success) for o, n, p, r in results]
-    return spark.createDataFrame(rows, RUN_SCHEMA)
+def run_report(spark: SparkSession, results, with_errors: bool = False) -> DataFrame:
+    """The run as a table: one row per job with its order, phase, count and success, and on request why it failed."""
+    rows = [(o, n, p, r.rows_reported, r.success, r.error) for o, n, p, r in results]
+    report = spark.createDataFrame(rows, T.StructType(RUN_SCHEMA.fields + [T.StructField("error_message", T.StringType())]))
+    return report if with_errors else report.drop("error_message")

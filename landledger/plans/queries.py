@@ -12,13 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landledger.operators import geocode as geo
-from landledger.operators import linkage, sales
+from landledger.operators import linkage, price_index, sales
 from landledger.operators import incremental as inc
 from landledger.operators import spatial
 from landledger.operators import vacancy as vac
 from landledger.operators.history import state_change_flags as _state_change_flags
 from landledger.operators.panel import snapshot_validation
+from landledger.plans import jobs
 from landledger.plans.inputs import Inputs, main_city_addresses
+from landledger.plans.workspace import scratch_dir
+from landledger.sources.scratch import stored
+from landledger.sources.store import TableStore
 
 MAIN_CITY = "LAKEMONT"
 
@@ -365,13 +369,56 @@ def address_parcel_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return linkage.connected_clusters(*link_inputs(Inputs(spark, folder)))
 
 
+def vacant_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of currently vacant addresses linked by steps of at most 50 m."""
+    i = Inputs(spark, folder)
+    vacant = _status(i).filter(F.col("in_latest") & F.col("vacant") & (F.col("address_key") != vac.SENTINEL_KEY))
+    points = spatial.key_points(i.geocodes).join(vacant.select("address_key"), "address_key", "left_semi")
+    return spatial.close_clusters(stored(points, "vacant-points"))
+
+
+def vacancy_survival_by_zip(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of vacancies still vacant after 1, 2, 4 and 8 quarters, per zip code."""
+    i = Inputs(spark, folder)
+    return vac.survival_by_zip(i.panel(), _periods(i))
+
+
+def vacancy_around_sale(spark: SparkSession, folder: str) -> DataFrame:
+    """Vacancy rate of sold parcels' addresses by number of quarters before and after the sale."""
+    i = Inputs(spark, folder)
+    return vac.vacancy_around_sale(i.sales(), _matches(i), i.panel(), _periods(i))
+
+
+def repeat_sales_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarterly price index per neighborhood, from parcels sold more than once."""
+    return price_index.repeat_sales_price_index(Inputs(spark, folder).sales())
+
+
+# Deliveries.
+
+def load_sales_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that newly delivered sales files add to the sales table, bad records left out."""
+    i, store = Inputs(spark, folder), TableStore(spark, scratch_dir(spark, "tables"))
+    jobs.load_sales(spark, i, store)
+    before = store.version(jobs.SALES)
+    jobs.load_delivered_sales(spark, i, store)
+    added = store.read_added(jobs.SALES)
+    return added if store.version(jobs.SALES) > before else added.limit(0)
+
+
+def late_quarter_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """The address histories after a quarter that was missing has arrived."""
+    i, store = Inputs(spark, folder), TableStore(spark, scratch_dir(spark, "tables"))
+    jobs.load_snapshots(spark, i, store)
+    jobs.address_spells(spark, i, store)
+    jobs.load_late_quarters(spark, i, store)
+    return store.read(jobs.SPELLS)
+
+
 # Jobs run end to end.
 
 def run_all_tasks(spark: SparkSession, folder: str) -> DataFrame:
     """Run the eight jobs in order into a fresh table store; one report row per job."""
-    from landledger.plans import jobs
-    from landledger.plans.workspace import scratch_dir
-    from landledger.sources.store import TableStore
     store = TableStore(spark, scratch_dir(spark, "tables"))
     results = jobs.run(spark, folder, store)
     return jobs.run_report(spark, results)
@@ -380,8 +427,6 @@ def run_all_tasks(spark: SparkSession, folder: str) -> DataFrame:
 # Streams over the line tables.
 
 def _stream_env(spark: SparkSession, folder: str, name: str):
-    from landledger.plans.workspace import scratch_dir
-    from landledger.sources.store import TableStore
     from landledger.sources.tables import stream_table
     from landledger.streaming.jobs import LINES_SCHEMA
     root = scratch_dir(spark, f"stream-{name}")
