@@ -58,16 +58,23 @@ def reply_paths(messages: DataFrame) -> DataFrame:
     """``leaf``, ``id`` and ``height`` (0 at the leaf) for each message on the way from a leaf to its first message.
 
     A parent that is not in the table ends the path. Messages whose ancestors form a cycle lead nowhere and are left out.
+    They are found first, on ids alone: once twice the distance leaves as many messages with an ancestor, none of these
+    will ever reach a first message.
     """
     known = messages.select(F.col("id").alias("up"))
-    up = stored(messages.select("id", F.col("parent").alias("up")).join(known, "up", "left_semi"), "replies")
-    paths = messages.select("id").join(up.select(F.col("up").alias("id")), "id", "left_anti").select(F.col("id").alias("leaf"), "id", F.lit(0).alias("height"))
-    most, step = messages.count(), 1
-    while step <= most and not up.isEmpty():
-        further = paths.join(up, "id").select("leaf", F.col("up").alias("id"), (F.col("height") + step).alias("height"))
+    ups = [stored(messages.select("id", F.col("parent").alias("up")).join(known, "up", "left_semi"), "replies")]
+    counts = [ups[0].count()]
+    while counts[-1] and counts[-1] not in counts[:-1]:
+        up = ups[-1]
+        ups.append(stored(up.join(up.select(F.col("id").alias("up"), F.col("up").alias("upper")), "up").select("id", F.col("upper").alias("up")), "replies"))
+        counts.append(ups[-1].count())
+    leaves = messages.select("id").join(ups[0].select(F.col("up").alias("id")), "id", "left_anti")
+    if counts[-1]:
+        leaves = leaves.join(ups[-1], "id", "left_anti")
+    paths = leaves.select(F.col("id").alias("leaf"), "id", F.lit(0).alias("height"))
+    for n, up in enumerate(ups):
+        further = paths.join(up, "id").select("leaf", F.col("up").alias("id"), (F.col("height") + 2**n).alias("height"))
         paths = stored(paths.union(further), "reply-paths")
-        up = stored(up.join(up.select(F.col("id").alias("up"), F.col("up").alias("upper")), "up").select("id", F.col("upper").alias("up")), "replies")
-        step *= 2
     return paths
 
 

@@ -22,15 +22,18 @@ def learn_profiles(labelled: DataFrame, documents_per_language: int = 300, bytes
                    text_column: str = "text", language_column: str = "lang") -> dict[str, bytes]:
     """Each language's profile, from at most ``documents_per_language`` of its documents.
 
-    The documents are those with the smallest text hashes, and each gives an
-    equal share of ``bytes_per_language``, so long texts do not crowd out the
-    others. Rows without language or text teach nothing.
+    The documents are those with the smallest text hashes, each text once, and
+    each gives an equal share of ``bytes_per_language``, so long texts do not
+    crowd out the others. Rows without language or text teach nothing.
     """
     share = bytes_per_language // documents_per_language
     known = labelled.select(F.col(language_column).alias("lang"), F.col(text_column).alias("text")).filter("lang IS NOT NULL AND text IS NOT NULL AND text <> ''")
-    hashed = known.select("lang", F.xxhash64("text").alias("h"), F.lower(F.substring("text", 1, bytes_per_language)).alias("part"))
-    order = Window.partitionBy("lang").orderBy("h", "part")
-    chosen = hashed.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= documents_per_language)
+    known = known.withColumn("h", F.xxhash64("text"))
+    order = Window.partitionBy("lang").orderBy("h")
+    first = known.select("lang", "h").distinct().withColumn("n", F.row_number().over(order)).filter(F.col("n") <= documents_per_language)
+    # hashes are chosen first, so that only the beginnings of chosen texts move
+    chosen = known.join(F.broadcast(first), ["lang", "h"]).select("lang", "n", F.lower(F.substring("text", 1, bytes_per_language)).alias("part"))
+    chosen = chosen.dropDuplicates(["lang", "n"])
     parts: dict[str, list[bytes]] = {}
     for row in chosen.orderBy("lang", "n").collect():
         parts.setdefault(row["lang"], []).append(row["part"].encode("utf-8", "replace"))

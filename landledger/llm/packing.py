@@ -5,9 +5,8 @@ number of open sequences. A bitset says which amounts of free space occur
 among them, so the tightest fit for a piece is one bit scan away. When all
 places are taken the fullest open sequence closes.
 
-Sequences still open at the end of a task are packed again as whole blocks,
-a group of tasks at a time, until no more than one group's worth is left. The
-number of half-filled sequences therefore does not follow the number of tasks.
+Sequences still open at the end of a task are packed once more as whole
+blocks, a group of tasks at a time, so that few of them stay part-filled.
 """
 
 from __future__ import annotations

@@ -31,7 +31,7 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to compressed web archives and list the records read back."""
     path = scratch_path(spark, "web-archives")
     web_archive.write_archives(read_table(spark, folder, "pages"), path)
-    return web_archive.read_archives(spark, path).drop("payload", "url")
+    return web_archive.read_archives(spark, path).drop("payload", "url", "record_id")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

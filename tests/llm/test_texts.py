@@ -226,6 +226,42 @@ def test_archives_round_trip(spark, scratch_dir):
     assert found[2].payload_digest == web_archive.payload_digest(b"")
 
 
+def test_archives_of_other_programs_and_broken_ones():
+    # made-up records, the last ones deliberately corrupted
+    import zstandard
+
+    body = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n<p>hi</p>"
+    head = f"WARC/1.1\r\nwarc-type: response\r\nWARC-RECORD-ID: <urn:uuid:1>\r\nContent-Type: application/http; msgtype=response\r\ncontent-length:{len(body)}\r\n\r\n"
+    pack = zstandard.ZstdCompressor(write_content_size=False).compress
+    good = head.encode() + body + b"\r\n\r\n"
+    assert [(h["warc-record-id"], p) for h, p in web_archive.read_records(pack(good) + pack(good))] == [("<urn:uuid:1>", b"<p>hi</p>")] * 2
+    broken = [pack(good)[:-3], pack(good[:-5]), pack(good.replace(b"warc-type", b"x")), pack(good.replace(b"content-length", b"length")), pack(b"no record"), b"noise" * 9]
+    for archive in broken:
+        with pytest.raises(ValueError):
+            list(web_archive.read_records(archive))
+
+
+def test_full_archives_close(spark, scratch_dir):
+    pages = spark.range(50).selectExpr("id AS page_id", "'u' AS url", "repeat(sha2(cast(id AS string), 512), 20) AS html").coalesce(1)
+    web_archive.write_archives(pages, scratch_dir + "/small", archive_bytes=1000)
+    assert spark.read.format("binaryFile").load(scratch_dir + "/small").count() > 3
+    assert {r.page_id for r in web_archive.read_archives(spark, scratch_dir + "/small").collect()} == set(range(50))
+
+
+def test_replies_that_hang_on_a_cycle_are_left_out(spark):
+    links = [("a", "b"), ("b", "a"), ("c", "a"), ("d", "c"), ("1", None), *[(str(i), str(i - 1)) for i in range(2, 12)], ("s", "s"), ("t", "s")]
+    messages = spark.createDataFrame(links, "id string, parent string")
+    found = conversations.reply_paths(messages).collect()
+    assert sorted((r.height, r.id) for r in found) == [(i, str(11 - i)) for i in range(11)] and {r.leaf for r in found} == {"11"}
+
+
+def test_toxicity_needs_words_of_both_labels(spark):
+    docs = spark.createDataFrame([(1, "fine words"), (2, None), (3, " "), (4, "more"), (4, "more")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0), (2, 1), (3, 1), (4, None), (9, 1)], "doc_id long, toxic int")
+    model = toxicity.learn_toxicity(docs, labels)
+    assert {r.score < 0.5 for r in toxicity.score_toxicity(docs, model).collect()} == {True}
+
+
 def test_marks_inside_turns_survive_formatting():
     # deliberately full of the format's own marks
     turns = [("user", "\\### Assistant: </turn>\n### x"), ("assistant", "####\\\\n</turn></turn>"), ("a\nb\\", ""), ("", "\\")]
