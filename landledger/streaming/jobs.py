@@ -22,6 +22,8 @@ aggregates; reading a touched key's state is a semi-join filter over them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -129,7 +131,8 @@ def stream_sales(spark: SparkSession, lines: DataFrame, manifests: DataFrame, la
     """Load sales lines as they stream in, each data line appended exactly once.
 
     A file's header is recognised by content: its fields include every
-    source name its layout maps. Data lines whose file has no header yet wait
+    source name its layout maps. Only the earliest such line is the header;
+    later ones are data, as in a batch load. Data lines whose file has no header yet wait
     in a holding table and are released, parsed with that header, in the
     batch where it arrives. Returns the loaded rows (the 29 sales columns).
     """
@@ -143,33 +146,27 @@ def stream_sales(spark: SparkSession, lines: DataFrame, manifests: DataFrame, la
                                      & F.forall(names, lambda n: F.array_contains(cells, n)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        held = store.read("sales_hold")
-        pool = batch.select(*LINES_SCHEMA.fieldNames())
+        columns = LINES_SCHEMA.fieldNames()
+        held, old = store.read("sales_hold"), store.read("sales_headers")
+        pool = batch.select(*columns)
         if held is not None:
             pool = held.unionByName(pool)
-        pool = pool.join(files, pool["file_path"] == files["path"]).drop("path").withColumn("_hdr", header_test)
-        if not applied(store, "sales_headers", batch_id):
-            new = pool.filter("_hdr").groupBy("file_path").agg(F.min_by("line", "line_no").alias("header_line"),
-                                                                F.min("line_no").alias("header_no"))
-            old = store.read("sales_headers")
-            both = new if old is None else old.unionByName(new)
-            merged = both.groupBy("file_path").agg(F.min_by("header_line", "header_no").alias("header_line"),
-                                                   F.min("header_no").alias("header_no"))
-            store.replace("sales_headers", merged, {BATCH: batch_id})
-        headers = store.read("sales_headers").select(F.col("file_path").alias("_hf"), "header_line")
-        data = pool.filter(~F.col("_hdr"))
+        known = pool.join(files, pool["file_path"] == files["path"]).filter(header_test).select("file_path", F.col("line").alias("header_line"), F.col("line_no").alias("header_no"))
+        if old is not None:  # a header that gives way to an earlier line is data after all
+            known = old.unionByName(known)
+            pool = pool.unionByName(old.select("file_path", F.col("header_no").alias("line_no"), F.col("header_line").alias("line")).select(*columns))
+        headers = known.groupBy("file_path").agg(F.min_by("header_line", "header_no").alias("header_line"), F.min("header_no").alias("header_no"))
+        data = pool.join(files, pool["file_path"] == files["path"]).drop("path").join(headers, "file_path", "left")
         if not applied(store, "stream_sales", batch_id):
-            ready = (data.join(headers, F.col("file_path") == F.col("_hf"))
+            ready = (data.filter(F.col("line_no") != F.col("header_no"))
                      .withColumn("header", split_csv(F.col("header_line"))).withColumn("fields", split_csv(F.col("line"))))
             parts = [sales_ops.typed_sales(fields, ready.filter(F.col("field_reference") == layout))
                      for layout, fields in fields_by_layout.items()]
-            out = parts[0]
-            for p in parts[1:]:
-                out = out.unionByName(p, allowMissingColumns=True)
-            store.append("stream_sales", out, {BATCH: batch_id})
+            store.append("stream_sales", reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), parts), {BATCH: batch_id})
         if not applied(store, "sales_hold", batch_id):
-            waiting = data.join(headers, F.col("file_path") == F.col("_hf"), "left_anti")
-            store.replace("sales_hold", waiting.select(*LINES_SCHEMA.fieldNames()), {BATCH: batch_id})
+            store.replace("sales_hold", data.filter("header_no IS NULL").select(*columns), {BATCH: batch_id})
+        if not applied(store, "sales_headers", batch_id):  # last, as the steps above read the headers known before
+            store.replace("sales_headers", headers, {BATCH: batch_id})
 
     run_to_completion(lines, handle, checkpoint, "sales_load")
     return store.read("stream_sales")

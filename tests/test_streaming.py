@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from landledger.operators.sales import load_sales
 from landledger.plans import queries
 from landledger.plans.inputs import Inputs
 from landledger.sources.store import TableStore
@@ -61,3 +62,17 @@ def test_stream_sales_header_after_data(spark, sf001, scratch_dir):
     assert store.meta("stream_sales")["batch_id"] == 1
     want = queries.load_sales(spark, sf001)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_repeated_header_lines_are_data(spark, data_dir, scratch_dir):
+    inputs = Inputs(spark, f"{data_dir}/sf0.001")
+    lines = inputs.sales_lines
+    header = lines.groupBy("file_path").agg(F.min_by("line", "line_no").alias("line"), F.max("line_no").alias("last"))
+    again = header.select("file_path", (F.col("last") + 1).alias("line_no"), "line")
+    # the repeated header arrives in a file of its own, before or after the others
+    again.coalesce(1).write.parquet(f"{scratch_dir}/lines")
+    lines.select("file_path", "line_no", "line").coalesce(1).write.mode("append").parquet(f"{scratch_dir}/lines")
+    stream = spark.readStream.schema(sj.LINES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{scratch_dir}/lines")
+    got = sj.stream_sales(spark, stream, inputs.manifests, inputs.layouts, TableStore(spark, f"{scratch_dir}/tables"), f"{scratch_dir}/checkpoint")
+    want = load_sales(inputs.manifests, inputs.layouts, spark.read.parquet(f"{scratch_dir}/lines"))
+    assert got.count() == want.count() and got.exceptAll(want).isEmpty()
