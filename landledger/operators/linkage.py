@@ -116,6 +116,25 @@ def link_summary(links: DataFrame) -> DataFrame:
                      F.count_if(F.col("address_key").isNull()).cast("bigint").alias("unmatched_parcels"))
 
 
+def link_by_zip(links: DataFrame, addresses: DataFrame, parcels: DataFrame) -> DataFrame:
+    """Per zip code: linked addresses, those with a parcel, their share, and parcels that no address kept.
+
+    Addresses and parcels each count for the zip code of their own table. A parcel id with rows in several zip codes
+    counts in each.
+    """
+    sided = links.withColumn("leftover", F.col("match_score").isNull() & F.col("parcel_id").isNotNull())
+    zips = addresses.select(F.col("address_key").alias("key"), "zip_code")
+    found = (sided.filter("NOT leftover").join(zips, F.col("address_key").eqNullSafe(F.col("key")))
+             .select("zip_code", F.lit(1).alias("address"), F.col("parcel_id").isNotNull().cast("int").alias("match"), F.lit(0).alias("unmatched")))
+    roll = parcels.filter(normalize(parcel_raw_text(parcels)).isNotNull()).select("parcel_id", "zip_code").distinct()
+    left = sided.filter("leftover").select("parcel_id", F.lit(1).alias("left")).distinct()
+    rows = found.unionByName(roll.join(left, "parcel_id", "left")
+                             .select("zip_code", F.lit(0).alias("address"), F.lit(0).alias("match"), F.coalesce("left", F.lit(0)).alias("unmatched")))
+    counted = rows.groupBy("zip_code").agg(F.sum("address").alias("addresses"), F.sum("match").alias("matched"), F.sum("unmatched").alias("unmatched_parcels"))
+    rate = F.when(F.col("addresses") > 0, F.col("matched") / F.col("addresses"))
+    return counted.select("zip_code", "addresses", "matched", rate.alias("match_rate"), "unmatched_parcels")
+
+
 def parcels_sharing_address(parcels_norm: DataFrame) -> DataFrame:
     """Match keys claimed by two or more distinct parcel ids, with the id the link keeps."""
     cols = [f"normalized_{k}" for k in MATCH_KEYS]

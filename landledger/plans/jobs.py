@@ -35,13 +35,14 @@ from landledger.operators import sales as sales_ops
 from landledger.operators.contracts import require_clean
 from landledger.operators.history import collapse_entities, collapse_spells, merge_spells
 from landledger.operators.panel import VACANCY, snapshot_panel, snapshot_validation
+from landledger.operators.summaries import summarize_quarters
 from landledger.plans.inputs import Inputs, main_city_addresses
 from landledger.sources.deliveries import join_quoted_lines, place_files
 from landledger.sources.scratch import Scratch
 from landledger.sources.store import TableStore
 
 SALES, SNAPSHOTS, SPELLS, ADDRESSES, GEOCODES, LINKS = "sales", "snapshots", "spells", "addresses", "geocodes", "links"
-QUARANTINE = "sales_quarantine"
+QUARANTINE, SUMMARIES = "sales_quarantine", "quarter_summaries"
 #: With each spell table goes the version of the panel that it was made from.
 PANEL_VERSION = "panel_version"
 MAIN_CITY = "LAKEMONT"
@@ -231,6 +232,13 @@ def update_spells(spark: SparkSession, inputs: Inputs, store: TableStore) -> Job
     return JobResult("update_spells", store.replace(SPELLS, merged, {PANEL_VERSION: now}), True)
 
 
+def summarize_new_quarters(spark: SparkSession, inputs: Inputs, store: TableStore) -> JobResult:
+    """Append the summaries of quarters that have none yet. Only the files of those quarters are parsed."""
+    done = store.read(SUMMARIES)
+    new = snapshot_panel(inputs.manifests, inputs.layouts, inputs.snapshot_lines, skip_periods=done)
+    return JobResult("summarize_new_quarters", store.append(SUMMARIES, summarize_quarters(new)), True)
+
+
 # The jobs in dependency order, with their phase.
 JOBS = [
     ("load_sales", 1, load_sales),

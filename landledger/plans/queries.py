@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landledger.operators import geocode as geo
-from landledger.operators import linkage, price_index, sales
+from landledger.operators import linkage, parcel_history, price_index, sales, summaries
 from landledger.operators import incremental as inc
 from landledger.operators import spatial
 from landledger.operators import vacancy as vac
@@ -394,6 +394,38 @@ def repeat_sales_price_index(spark: SparkSession, folder: str) -> DataFrame:
     return price_index.repeat_sales_price_index(Inputs(spark, folder).sales())
 
 
+def parcel_link_by_zip(spark: SparkSession, folder: str) -> DataFrame:
+    """Match rate of the address-to-parcel link per zip code, with the parcels left over."""
+    i = Inputs(spark, folder)
+    addresses = stored(main_city_addresses(i.unique_addresses(), MAIN_CITY), "city-addresses")
+    links = linkage.link(linkage.normalize_addresses(addresses), linkage.normalize_parcels(i.parcels))
+    return linkage.link_by_zip(stored(links, "links"), addresses, i.parcels)
+
+
+def ownership_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Who owned each parcel from when to when, and where a seller was not the known owner."""
+    return parcel_history.ownership_history(Inputs(spark, folder).sales())
+
+
+def owner_holdings(spark: SparkSession, folder: str) -> DataFrame:
+    """Parcels per owner after the latest sales, and how many of them stand vacant."""
+    i = Inputs(spark, folder)
+    return parcel_history.owner_holdings(i.sales(), vac.parcel_current_vacancy(_matches(i), _status(i)))
+
+
+def parcel_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Each parcel's sales and the times its addresses fell vacant or were occupied again."""
+    i = Inputs(spark, folder)
+    return parcel_history.parcel_timeline(i.sales(), _matches(i), i.panel())
+
+
+def vacant_addresses_by_span(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses that stood vacant at some time within each span of quarters, per zip code, from stored summaries."""
+    i, store = Inputs(spark, folder), TableStore(spark, scratch_dir(spark, "tables"))
+    jobs.summarize_new_quarters(spark, i, store)
+    return summaries.vacant_by_span(store.read(jobs.SUMMARIES), _periods(i))
+
+
 # Deliveries.
 
 def load_sales_files(spark: SparkSession, folder: str) -> DataFrame:
