@@ -18,7 +18,7 @@ turns out small and splits a skewed key on the address side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landledger.functions.address import joined_street, lookup_component
@@ -29,6 +29,7 @@ GEOCODE_COLUMNS = ["address_key", "latitude", "longitude", "geocode_method", "co
 
 CACHE = "cache"
 ADDRESS_POINT = "address_point"
+INTERPOLATED = "interpolated"
 UNRESOLVED = "unresolved"
 
 
@@ -138,6 +139,31 @@ def unresolvable(addresses: DataFrame, cache: DataFrame, points: DataFrame) -> D
     return missing.select("address_key", *[F.col(f"lk_{k}").alias(k) for k in LOOKUP_KEY])
 
 
+def interpolate(missing: DataFrame, points: DataFrame) -> DataFrame:
+    """Estimated positions of ``unresolvable`` addresses, on the line between the nearest known house numbers of their street.
+
+    The nearest numbers at or below, and at or above, the address's own are used, odd or even. House numbers are 1 to 18
+    digits. Addresses without both neighbours stay unresolved. Each street is walked once over its distinct numbers, so
+    many units or repeated points at one number make it no longer.
+    """
+    street = ["street_name", "street_type", "city", "state"]
+    number = F.expr("IF(house_number RLIKE '^[0-9]{1,18}$', CAST(house_number AS BIGINT), NULL)")
+    named = table_lookup_key(points).select(*[F.col(f"lk_{c}").alias(c) for c in ["house_number", *street]], "latitude", "longitude", "confidence", "point_id")
+    spot = F.max_by(F.struct("number", "latitude", "longitude"), F.struct("confidence", -F.col("point_id")))
+    known = named.withColumn("number", number).filter("number IS NOT NULL").groupBy(*street, "number").agg(spot.alias("spot"))
+    wanted = missing.withColumn("number", number).select("address_key", *street, "number")
+    asked = wanted.filter("number IS NOT NULL").select(*street, "number").distinct()
+    walk = Window.partitionBy(*street)
+    near = (asked.withColumn("asked", F.lit(True)).join(known, [*street, "number"], "full")
+            .withColumn("a", F.last("spot", ignorenulls=True).over(walk.orderBy("number")))
+            .withColumn("b", F.last("spot", ignorenulls=True).over(walk.orderBy(F.desc("number"))))
+            .filter("asked AND a IS NOT NULL AND b IS NOT NULL").select(*street, "number", "a", "b", (F.col("b.number") - F.col("a.number")).alias("number_gap")))
+    share = F.when(F.col("number_gap") > 0, (F.col("number") - F.col("a.number")) / F.col("number_gap")).otherwise(0.0)
+    placed = [(F.col(f"a.{c}") + share * (F.col(f"b.{c}") - F.col(f"a.{c}"))).alias(c) for c in ("latitude", "longitude")]
+    method = F.when(F.col("number_gap").isNotNull(), INTERPOLATED).otherwise(UNRESOLVED).alias("geocode_method")
+    return wanted.join(near, [*street, "number"], "left").select("address_key", *placed, method, "number_gap")
+
+
 def cache_conflicts(cache: DataFrame) -> DataFrame:
     """Lookup keys with two or more cache entries at different positions, and the entry used."""
     rank = F.struct(F.col("cached_at"), F.col("confidence"), (-F.col("cache_id")).alias("neg_id"))

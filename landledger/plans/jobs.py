@@ -43,8 +43,8 @@ from landledger.sources.store import TableStore
 
 SALES, SNAPSHOTS, SPELLS, ADDRESSES, GEOCODES, LINKS = "sales", "snapshots", "spells", "addresses", "geocodes", "links"
 QUARANTINE, SUMMARIES = "sales_quarantine", "quarter_summaries"
-#: With each spell table goes the version of the panel that it was made from.
-PANEL_VERSION = "panel_version"
+#: With each spell and address table goes the version of the panel that it was made from, and with each link that of the addresses.
+PANEL_VERSION, ADDRESSES_VERSION = "panel_version", "addresses_version"
 MAIN_CITY = "LAKEMONT"
 
 
@@ -101,7 +101,8 @@ def address_spells(spark: SparkSession, inputs: Inputs, store: TableStore) -> Jo
 
 def unique_addresses(spark: SparkSession, inputs: Inputs, store: TableStore) -> JobResult:
     """Rebuild the one-row-per-address table from the published panel."""
-    return JobResult("unique_addresses", store.replace(ADDRESSES, collapse_entities(store.read(SNAPSHOTS))), True)
+    version = store.version(SNAPSHOTS)
+    return JobResult("unique_addresses", store.replace(ADDRESSES, collapse_entities(store.read(SNAPSHOTS, version)), {PANEL_VERSION: version}), True)
 
 
 def geocode_pending(spark: SparkSession, inputs: Inputs, store: TableStore, batch_size: int | None = None,
@@ -148,9 +149,10 @@ def geocode_recovery(spark: SparkSession, inputs: Inputs, store: TableStore) ->
 
 def parcel_link(spark: SparkSession, inputs: Inputs, store: TableStore, city: str = MAIN_CITY) -> JobResult:
     """Rebuild the address-to-parcel link; report matched rows and the three summary counts."""
-    addresses = linkage.normalize_addresses(main_city_addresses(store.read(ADDRESSES), city))
+    version = store.version(ADDRESSES)
+    addresses = linkage.normalize_addresses(main_city_addresses(store.read(ADDRESSES, version), city))
     links = linkage.link(addresses, linkage.normalize_parcels(inputs.parcels))
-    store.replace(LINKS, links)
+    store.replace(LINKS, links, {ADDRESSES_VERSION: version})
     summary = linkage.link_summary(store.read(LINKS)).collect()[0].asDict()
     return JobResult("parcel_link", summary["matched"], True, summary)
 
@@ -220,6 +222,11 @@ def load_late_quarters(spark: SparkSession, inputs: Inputs, store: TableStore) -
     return JobResult("load_late_quarters", rows, True)
 
 
+def _gained_rows(store: TableStore, done: int, now: int) -> DataFrame:
+    """The rows that the panel gained after version ``done``."""
+    return reduce(DataFrame.unionByName, [store.read_added(SNAPSHOTS, version) for version in range(done + 1, now + 1)])
+
+
 def update_spells(spark: SparkSession, inputs: Inputs, store: TableStore) -> JobResult:
     """Merge into the spells all rows that the panel gained since they were made; reports the rows of the new table."""
     done, now = store.meta(SPELLS).get(PANEL_VERSION), store.version(SNAPSHOTS)
@@ -227,11 +234,42 @@ def update_spells(spark: SparkSession, inputs: Inputs, store: TableStore) -> Job
         return address_spells(spark, inputs, store)
     if done == now:
         return JobResult("update_spells", 0, True)
-    gained = reduce(DataFrame.unionByName, [store.read_added(SNAPSHOTS, version) for version in range(done + 1, now + 1)])
+    gained = _gained_rows(store, done, now)
     merged = merge_spells(store.read(SPELLS), store.read(SNAPSHOTS, done), gained)
     return JobResult("update_spells", store.replace(SPELLS, merged, {PANEL_VERSION: now}), True)
 
 
+def update_addresses(spark: SparkSession, inputs: Inputs, store: TableStore) -> JobResult:
+    """Merge into the addresses all rows that the panel gained since they were made; older rows are not read again."""
+    done, now = store.meta(ADDRESSES).get(PANEL_VERSION), store.version(SNAPSHOTS)
+    if done is None:
+        return unique_addresses(spark, inputs, store)
+    if done == now:
+        return JobResult("update_addresses", 0, True)
+    current = store.read(ADDRESSES)
+    merged = collapse_entities(current.unionByName(_gained_rows(store, done, now).select(*current.columns)))
+    return JobResult("update_addresses", store.replace(ADDRESSES, merged, {PANEL_VERSION: now}), True)
+
+
+def process_delivery(spark: SparkSession, inputs: Inputs, store: TableStore) -> list[JobResult]:
+    """Load all delivered files and bring spells, addresses, geocodes and links up to date.
+
+    Each table tells what it was made from. So a run that stopped between two tables is completed by the next one, and a
+    run without new files changes nothing.
+    """
+    results = [load_delivered_sales(spark, inputs, store), load_late_quarters(spark, inputs, store), update_addresses(spark, inputs, store)]
+    if not geo.pending(geo.geocodable(store.read(ADDRESSES)), store.read(GEOCODES)).isEmpty():
+        results.append(geocode_pending(spark, inputs, store))
+    if store.meta(LINKS).get(ADDRESSES_VERSION) != store.version(ADDRESSES):
+        results.append(parcel_link(spark, inputs, store))
+    return results
+
+
+def estimate_remaining(store: TableStore) -> int:
+    """About how many addresses still wait for geocoding, from the row counts kept with both tables; reads no data."""
+    return max(store.rows(ADDRESSES) - store.rows(GEOCODES), 0)
+
+
 def summarize_new_quarters(spark: SparkSession, inputs: Inputs, store: TableStore) -> JobResult:
     """Append the summaries of quarters that have none yet. Only the files of those quarters are parsed."""
     done = store.read(SUMMARIES)

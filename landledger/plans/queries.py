@@ -132,6 +132,11 @@ def unresolvable_addresses(spark: SparkSession, folder: str) -> DataFrame:
     return geo.unresolvable(i.unique_addresses(), i.geocode_cache, i.address_points)
 
 
+def geocode_interpolated(spark: SparkSession, folder: str) -> DataFrame:
+    """Positions of otherwise unresolvable addresses, estimated from known house numbers of their street."""
+    return geo.interpolate(unresolvable_addresses(spark, folder), Inputs(spark, folder).address_points)
+
+
 def geocode_cache_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Cache keys whose entries disagree on position, with the entry geocoding uses."""
     return geo.cache_conflicts(Inputs(spark, folder).geocode_cache)
@@ -447,6 +452,17 @@ def late_quarter_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(jobs.SPELLS)
 
 
+def process_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows each published table lost and gained when the delivered files were loaded."""
+    i, store = Inputs(spark, folder), TableStore(spark, scratch_dir(spark, "tables"))
+    jobs.run(spark, folder, store, inputs=i)
+    tables = {"sales": jobs.SALES, "panel": jobs.SNAPSHOTS, "spells": jobs.SPELLS, "addresses": jobs.ADDRESSES, "geocodes": jobs.GEOCODES, "links": jobs.LINKS}
+    before = {table: store.version(table) for table in tables.values()}
+    jobs.process_delivery(spark, i, store)
+    rows = [(name, store.rows(table, before[table]), store.rows(table), *store.changed_rows(table, before[table], store.version(table))) for name, table in tables.items()]
+    return spark.createDataFrame(rows, "table_name string, rows_before long, rows_after long, rows_removed long, rows_added long")
+
+
 # Jobs run end to end.
 
 def run_all_tasks(spark: SparkSession, folder: str) -> DataFrame:

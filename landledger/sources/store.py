@@ -10,7 +10,7 @@ any point leaves the last commit intact. Old data folders are never touched;
 removing them is left to the operator's retention policy.
 
 Layout under ``<root>/<table>/``: ``data-<id>/`` Parquet folders and
-``_commits/<version>.json`` holding ``{"folders": [...], "schema": ...}``.
+``_commits/<version>.json`` holding ``{"folders": [...], "schema": ..., "rows": ...}``.
 """
 
 from __future__ import annotations
@@ -58,13 +58,13 @@ class TableStore:
             stream.close()
         return json.loads("\n".join(lines))
 
-    def _commit(self, name: str, folders: list[str], schema: StructType, base_version: int | None,
+    def _commit(self, name: str, folders: list[str], schema: StructType, rows: int, base_version: int | None,
                 meta: dict | None = None) -> int:
         version = (base_version or 0) + 1
         final = self._Path(f"{self._table(name)}/{COMMITS}/{version:012d}.json")
         draft = self._Path(f"{self._table(name)}/{COMMITS}/{uuid.uuid4().hex}.draft")
         out = self._fs.create(draft, False)
-        body = {"folders": folders, "schema": schema.json(), "meta": meta or {}}
+        body = {"folders": folders, "schema": schema.json(), "rows": rows, "meta": meta or {}}
         try:
             out.write(bytearray(json.dumps(body).encode("utf-8")))
         finally:
@@ -90,10 +90,7 @@ class TableStore:
         if v is None:
             return None
         commit = self._read_commit(name, v)
-        schema = StructType.fromJson(json.loads(commit["schema"]))
-        if not commit["folders"]:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self._table(name)}/{f}" for f in commit["folders"]])
+        return self._read_folders(name, commit["folders"], commit)
 
     def read_added(self, name: str, version: int | None = None) -> DataFrame | None:
         """Only the rows a given commit (default latest) added to the table."""
@@ -102,11 +99,37 @@ class TableStore:
             return None
         commit = self._read_commit(name, v)
         before = set(self._read_commit(name, v - 1)["folders"]) if v > 1 else set()
-        added = [f for f in commit["folders"] if f not in before]
+        return self._read_folders(name, [f for f in commit["folders"] if f not in before], commit)
+
+    def rows(self, name: str, version: int | None = None) -> int:
+        """The number of rows at ``version`` (default latest), from its commit file; 0 when the table has never been written.
+
+        Commit files without a number, as earlier releases wrote them, make it count the table.
+        """
+        v = version if version is not None else self.version(name)
+        if v is None:
+            return 0
+        rows = self._read_commit(name, v).get("rows")
+        return self.read(name, v).count() if rows is None else rows
+
+    def changed_rows(self, name: str, old: int, new: int) -> tuple[int, int]:
+        """How many rows of version ``old`` are missing in ``new``, and the reverse; nulls are equal, and copies count.
+
+        Data folders that both versions hold cancel out, so only the others are read.
+        """
+        before, after = self._read_commit(name, old), self._read_commit(name, new)
+        gone = self._read_folders(name, [f for f in before["folders"] if f not in after["folders"]], after)
+        come = self._read_folders(name, [f for f in after["folders"] if f not in before["folders"]], after)
+        left = (gone.withColumn("_copies", F.lit(1)).unionByName(come.withColumn("_copies", F.lit(-1)))
+                .groupBy(*gone.columns).agg(F.sum("_copies").alias("_copies")))
+        found = left.agg(*[F.coalesce(F.sum(F.greatest(c, F.lit(0))), F.lit(0)) for c in (F.col("_copies"), -F.col("_copies"))]).first()
+        return found[0], found[1]
+
+    def _read_folders(self, name: str, folders: list[str], commit: dict) -> DataFrame:
         schema = StructType.fromJson(json.loads(commit["schema"]))
-        if not added:
+        if not folders:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self._table(name)}/{f}" for f in added])
+        return self.spark.read.schema(schema).parquet(*[f"{self._table(name)}/{f}" for f in folders])
 
     def _write(self, name: str, df: DataFrame) -> tuple[str, int]:
         folder = f"data-{uuid.uuid4().hex}"
@@ -123,7 +146,7 @@ class TableStore:
         """Publish ``df`` as the whole table; returns the rows written."""
         base = self.version(name)
         folder, rows = self._write(name, df)
-        self._commit(name, [folder], df.schema, base, meta)
+        self._commit(name, [folder], df.schema, rows, base, meta)
         return rows
 
     def append(self, name: str, df: DataFrame, meta: dict | None = None) -> int:
@@ -137,5 +160,5 @@ class TableStore:
         known = {f.name for f in fields}
         schema = StructType(fields + [f for f in df.schema.fields if f.name not in known])
         folder, rows = self._write(name, df)
-        self._commit(name, commit["folders"] + [folder], schema, base, meta)
+        self._commit(name, commit["folders"] + [folder], schema, self.rows(name, base) + rows, base, meta)
         return rows

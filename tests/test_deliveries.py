@@ -2,11 +2,14 @@
 
 import csv
 import io
+from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from landledger.operators.history import collapse_spells
+from landledger.operators.history import collapse_entities, collapse_spells
+from landledger.operators.summaries import distinct_addresses, summarize_quarters
 from landledger.plans import jobs
 from landledger.plans.inputs import Inputs
 from landledger.sources.deliveries import join_quoted_lines, place_files
@@ -99,3 +102,44 @@ def test_late_quarter_equals_a_rebuild_also_after_a_stop(spark, sf01, scratch_di
     store.replace(jobs.SPELLS, old, {jobs.PANEL_VERSION: 1})
     assert old_version < version and jobs.load_late_quarters(spark, inputs, store).rows_reported == 0
     assert same(store.read(jobs.SPELLS), want)
+
+
+def test_a_delivery_updates_all_tables_as_a_rebuild_would(spark, sf01, scratch_dir):
+    inputs, store = Inputs(spark, sf01), TableStore(spark, scratch_dir)
+    jobs.run(spark, sf01, store, inputs=inputs)
+    names = [jobs.SALES, jobs.SNAPSHOTS, jobs.SPELLS, jobs.ADDRESSES, jobs.GEOCODES, jobs.LINKS]
+    start = {name: store.version(name) for name in names}
+    old_addresses, old_links = store.read(jobs.ADDRESSES), store.read(jobs.LINKS)
+    jobs.process_delivery(spark, inputs, store)
+    addresses, links = collapse_entities(store.read(jobs.SNAPSHOTS)), store.read(jobs.LINKS)
+    assert same(store.read(jobs.ADDRESSES), addresses) and not same(old_addresses, addresses)
+    assert same(store.read(jobs.SPELLS), collapse_spells(store.read(jobs.SNAPSHOTS)))
+    for name in names:
+        before, after = [Counter(map(str, store.read(name, v).collect())) for v in (start[name], store.version(name))]
+        assert store.changed_rows(name, start[name], store.version(name)) == ((before - after).total(), (after - before).total())
+        assert store.rows(name) == after.total()
+    now = {name: store.version(name) for name in names}
+    jobs.process_delivery(spark, inputs, store)
+    assert now == {name: store.version(name) for name in names}
+    # the state after a stop behind the spells: addresses and links are old
+    store.replace(jobs.ADDRESSES, old_addresses, {jobs.PANEL_VERSION: 1})
+    store.replace(jobs.LINKS, old_links, {jobs.ADDRESSES_VERSION: 1})
+    jobs.process_delivery(spark, inputs, store)
+    assert same(store.read(jobs.ADDRESSES), addresses) and same(store.read(jobs.LINKS), links)
+    assert jobs.estimate_remaining(store) == max(addresses.count() - store.read(jobs.GEOCODES).count(), 0)
+
+
+def test_only_new_quarters_are_summarized(spark, sf01, scratch_dir):
+    inputs, store = Inputs(spark, sf01), TableStore(spark, scratch_dir)
+    everything = summarize_quarters(inputs.panel())
+    latest = inputs.manifests.filter("dataset = 'vacancy'").agg({"start_date": "max"}).first()[0]
+    full, inputs.manifests = inputs.manifests, inputs.manifests.filter(F.col("start_date") != latest)
+    jobs.summarize_new_quarters(spark, inputs, store)
+    assert store.read(jobs.SUMMARIES).filter(F.col("start_date") == latest).isEmpty()
+    inputs = Inputs(spark, sf01)
+    inputs.manifests = full
+    inputs.snapshot_lines = inputs.snapshot_lines.join(full.filter(F.col("start_date") == latest).select(F.col("path").alias("file_path")), "file_path", "left_semi")
+    jobs.summarize_new_quarters(spark, inputs, store)  # earlier lines are gone by now
+    assert store.rows(jobs.SUMMARIES) == everything.count()
+    assert distinct_addresses(store.read(jobs.SUMMARIES)).first() == distinct_addresses(everything).first()
+    assert jobs.summarize_new_quarters(spark, inputs, store).rows_reported == 0
