@@ -134,9 +134,12 @@ def link_near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "d
     scratch.remove(described)
     members = classes.select("class", "n", "p")
     groups = classes.groupBy("n", "p").agg(F.min("class").alias("g"), F.min_by("prefix", "class").alias("prefix"))
-    every = groups.select("g", "n", F.posexplode("prefix").alias("i", "token"))
+    # Most of the shuffled bytes of a run are these rows, so what follows from other columns is worked out after the shuffle.
+    every = groups.select("g", F.posexplode("prefix").alias("i", "token"), "n").select("g", "token", (F.shiftleft("n", 32) + F.col("i")).alias("place"))
     documents = F.pow(F.lit(2.0), F.shiftrightunsigned("token", 54) / LEVELS)  # about how many hold this shingle
-    every = every.withColumn("tasks", (1 + documents / SHARED_BY_MANY).cast("int")).withColumn("task", F.expr("pmod(xxhash64(g), tasks)"))
+    tasks = (1 + documents / SHARED_BY_MANY).cast("int")
+    task = F.pmod(F.xxhash64("g"), tasks)
+    every = every.repartition("token", task).select("g", "token", F.shiftright("place", 32).alias("n"), F.col("place").bitwiseAND(0xFFFFFFFF).cast("int").alias("i"), tasks.alias("tasks"), task.alias("task"))
     same = Window.partitionBy("token", "task")
     index = every.select("g", "n", "i", "token", "tasks", F.count(F.lit(1)).over(same).alias("k"), F.min(F.struct("i", "n", "g")).over(same).alias("hub"))
     index = scratch.store(index.filter("k > 1 OR tasks > 1").drop("k"), "shared-shingles")
