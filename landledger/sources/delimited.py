@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landledger.sources.scratch import stored
 
 # One field after its comma: a quoted run (with doubled quotes inside) or anything up to the next comma.
 FIELD_PATTERN = r',("[^"]*(?:""[^"]*)*"|[^,]*)'
@@ -32,12 +33,13 @@ def with_headers(lines: DataFrame) -> DataFrame:
     """Data lines of each file with ``fields`` and the file's ``header`` array.
 
     The header is the file's first line by ``line_no``; it is found with a
-    partial aggregation (one row per file) and joined back.
+    partial aggregation (one row per file) and joined back. The headers are
+    stored first: Spark then knows their size when it plans the join, and
+    leaves the data lines where they are unless the headers are too large to broadcast.
     """
     first = lines.groupBy("file_path").agg(F.min_by("line", "line_no").alias("_header_line"),
                                            F.min("line_no").alias("_header_no"))
-    headers = (first.select(F.col("file_path").alias("_hf"), "_header_no",
-                                                split_csv(F.col("_header_line")).alias("header")))
+    headers = stored(first.select(F.col("file_path").alias("_hf"), "_header_no", split_csv(F.col("_header_line")).alias("header")), "headers")
     data = lines.join(headers, lines["file_path"] == headers["_hf"]).filter(F.col("line_no") != F.col("_header_no"))
     return data.drop("_hf", "_header_no").withColumn("fields", split_csv(F.col("line")))
 
