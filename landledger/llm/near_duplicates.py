@@ -4,7 +4,8 @@ Documents of equal sets form one class. In an order with rare shingles first,
 two similar sets share a shingle among their first few (their prefixes), so
 only classes that meet there are compared. Classes of equal size and prefix
 form one group and stand in the index once; group pairs are filtered by size
-and place, then expanded to their members and verified on the texts.
+and place, then expanded to their members. A bitmap of each set bounds how much
+two members can share; pairs that it leaves open are verified on the texts.
 
 Near copies of one text all meet in the same shingles. To keep their number
 of pairs low, each is first compared with the member that has the fewest rare
@@ -62,8 +63,21 @@ def _count_shingles(texts: DataFrame) -> np.ndarray:
     return out.ravel()
 
 
+def _bitmap(shingles: np.ndarray) -> bytes:
+    """For each place that shingles fall on, whether their number is odd. There are one to two places for each shingle, and at least 64."""
+    places = max(64, 1 << (len(shingles) - 1).bit_length())
+    return np.packbits(np.bincount((shingles % np.uint64(places)).astype(np.int64), minlength=places) & 1, bitorder="little").tobytes()
+
+
+def _most_shared(n: int, bitmap: bytes, m: int, other: bytes) -> int:
+    """An upper bound of the shingles that two sets of sizes ``n`` and ``m`` share: each place that differs takes one that they do not."""
+    long, short = sorted((np.frombuffer(bitmap, np.uint64), np.frombuffer(other, np.uint64)), key=len, reverse=True)
+    folded = np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0)
+    return (n + m - int(np.bitwise_count(folded ^ short).sum())) // 2
+
+
 def _prefixes(texts: DataFrame, percent: int) -> DataFrame:
-    """Each document's set size, two hashes that name its set, and its rarest shingles in order."""
+    """Each document's set size, two hashes that name its set, its bitmap, and its rarest shingles in order."""
     counts = _count_shingles(texts)
     level = np.minimum(LEVELS * np.log2(counts + 1.0), 500).astype(np.uint16)
     shared = texts.sparkSession.sparkContext.broadcast(level)  # 2 MB at every input size
@@ -77,10 +91,10 @@ def _prefixes(texts: DataFrame, percent: int) -> DataFrame:
                 ordered = np.sort(levels[(found % np.uint64(COUNTERS)).astype(np.int64)].astype(np.uint64) << np.uint64(54) | found >> np.uint64(10))
                 prefix = ordered[:n - -(-n * percent // 100) + 1].view(np.int64)
                 names = (found.sum(dtype=np.uint64), np.bitwise_xor.reduce(found, initial=np.uint64(0)))
-                rows.append((doc_id, n, *(int(x.astype(np.int64)) for x in names), prefix))
-            yield pd.DataFrame(rows, columns=["id", "n", "s1", "s2", "prefix"])
+                rows.append((doc_id, n, *(int(x.astype(np.int64)) for x in names), _bitmap(found), prefix))
+            yield pd.DataFrame(rows, columns=["id", "n", "s1", "s2", "bitmap", "prefix"])
 
-    return texts.mapInPandas(describe, "id long, n long, s1 long, s2 long, prefix array<long>")
+    return texts.mapInPandas(describe, "id long, n long, s1 long, s2 long, bitmap binary, prefix array<long>")
 
 
 def _enough(shared: Column, n1: Column, n2: Column, percent: int) -> Column:
@@ -88,7 +102,19 @@ def _enough(shared: Column, n1: Column, n2: Column, percent: int) -> Column:
     return 100 * shared >= percent * (n1 + n2 - shared)
 
 
-def _verified(scratch: Scratch, pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``-``b`` whose bitmaps do not rule out that their sets are similar."""
+    def possible(n: pd.Series, bitmap: pd.Series, m: pd.Series, other: pd.Series) -> pd.Series:
+        most = pd.Series([_most_shared(*pair) for pair in zip(n, bitmap, m, other, strict=True)], dtype="int64")
+        return 100 * most >= percent * (n + m - most)
+
+    first = sets.select(F.col("id").alias("a"), "n", "bitmap")
+    second = sets.select(F.col("id").alias("b"), F.col("n").alias("m"), F.col("bitmap").alias("other"))
+    judged = F.pandas_udf(possible, "boolean")("n", "bitmap", "m", "other")
+    return pairs.join(first, "a").join(second, "b").filter(judged).select("a", "b").distinct()
+
+
+def _verified(scratch: Scratch, pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``-``b`` of documents whose shingle sets are similar.
 
     All partners of a document ``a`` travel to where its text is, so each pair moves one text. A document with very many
@@ -107,7 +133,7 @@ def _verified(scratch: Scratch, pairs: DataFrame, texts: DataFrame, percent: int
                     found.append((a, b))
             yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    pairs = scratch.store(pairs, "candidate-pairs")
+    pairs = scratch.store(_possible(pairs, sets, percent), "candidate-pairs")
     tasks = pairs.groupBy("a").agg((1 + F.count(F.lit(1)) / PARTNERS).cast("long").alias("tasks"))
     placed = pairs.join(tasks, "a").select("a", F.expr("pmod(xxhash64(b), tasks)").alias("task"), F.col("b").alias("id"))
     wanted = scratch.store(placed.union(placed.select("a", "task", F.col("a").alias("id")).distinct()), "candidate-places")
@@ -125,15 +151,12 @@ def link_near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "d
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     scratch = Scratch(docs.sparkSession)
-    described = scratch.store(_prefixes(texts, percent), "shingle-prefixes")
+    described = scratch.store(_prefixes(texts, percent).withColumn("p", F.xxhash64("n", "prefix")), "shingle-prefixes")
     name = ["n", "s1", "s2"]
-    sets = scratch.store(described.select("id", *name), "shingle-sets")
-    classes = (described.filter("n > 0").groupBy(*name).agg(F.min("id").alias("class"), F.min_by("prefix", "id").alias("prefix"))
-               .withColumn("p", F.xxhash64("n", "prefix")))
-    classes = scratch.store(classes, "shingle-classes")
-    scratch.remove(described)
+    sets = scratch.store(described.drop("prefix"), "shingle-sets")
+    classes = scratch.store(sets.filter("n > 0").groupBy(*name).agg(F.min("id").alias("class"), F.min("p").alias("p")), "shingle-classes")
     members = classes.select("class", "n", "p")
-    groups = classes.groupBy("n", "p").agg(F.min("class").alias("g"), F.min_by("prefix", "class").alias("prefix"))
+    groups = described.filter("n > 0").groupBy("n", "p").agg(F.min("id").alias("g"), F.min_by("prefix", "id").alias("prefix"))
     # Most of the shuffled bytes of a run are these rows, so what follows from other columns is worked out after the shuffle.
     every = groups.select("g", F.posexplode("prefix").alias("i", "token"), "n").select("g", "token", (F.shiftleft("n", 32) + F.col("i")).alias("place"))
     documents = F.pow(F.lit(2.0), F.shiftrightunsigned("token", 54) / LEVELS)  # about how many hold this shingle
@@ -143,6 +166,7 @@ def link_near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "d
     same = Window.partitionBy("token", "task")
     index = every.select("g", "n", "i", "token", "tasks", F.count(F.lit(1)).over(same).alias("k"), F.min(F.struct("i", "n", "g")).over(same).alias("hub"))
     index = scratch.store(index.filter("k > 1 OR tasks > 1").drop("k"), "shared-shingles")
+    scratch.remove(described)
     heads = index.filter("tasks > 1 AND g = hub.g").drop("hub")
     heads = heads.join(heads.groupBy("token").agg(F.min(F.struct("i", "n", "g")).alias("hub")), "token")
 
@@ -151,9 +175,9 @@ def link_near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "d
 
     stars = (index.select("g", "n", "i", "hub").union(heads.select("g", "n", "i", "hub")).filter("g <> hub.g").filter(fits(F.col("i"), F.col("n"), F.col("hub.i"), F.col("hub.n")))
              .select(F.col("hub.g").alias("a"), F.col("g").alias("b")))
-    grouped = members.join(groups.select("n", "p", "g"), ["n", "p"])
+    grouped = members.join(members.groupBy("n", "p").agg(F.min("class").alias("g")), ["n", "p"])
     inside = grouped.filter("g <> class").select(F.col("g").alias("a"), F.col("class").alias("b"))
-    links = _verified(scratch, stars.union(inside).distinct(), texts, percent)
+    links = _verified(scratch, stars.union(inside).distinct(), sets, texts, percent)
 
     found = connected_components(links)
     grouped = scratch.store(grouped.join(found.withColumnRenamed("node", "class"), "class", "left")
@@ -170,7 +194,7 @@ def link_near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "d
     pairs = pairs.union(of_group.filter("mixed").select("g", F.col("g").alias("h"))).distinct()
     second = grouped.select(F.col("g").alias("h"), F.col("class").alias("b"), F.col("c").alias("d"))
     pairs = pairs.join(grouped, "g").join(second, "h").filter("c <> d").select(F.least("class", "b").alias("a"), F.greatest("class", "b").alias("b")).distinct()
-    found = connected_components(links.union(_verified(scratch, pairs, texts, percent)))
+    found = connected_components(links.union(_verified(scratch, pairs, sets, texts, percent)))
     scratch.remove(index, grouped, placed, links)
 
     named = classes.select(*name, "class").join(found.withColumnRenamed("node", "class"), "class", "left")

@@ -74,6 +74,19 @@ def shingles(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
+def test_bitmaps_never_understate_what_sets_share():
+    draw = np.random.default_rng(3)
+    for n, m in [(1, 1), (1, 5000), (63, 65), (300, 310), (900, 1100), (4096, 4097)]:
+        for share in (0.0, 0.5, 0.9, 1.0):
+            pool = draw.integers(0, 1 << 63, n + m, dtype=np.uint64)
+            common = int(share * min(n, m))
+            a, b = pool[:n], np.concatenate([pool[:common], pool[n:n + m - common]])
+            most = near_duplicates._most_shared(n, near_duplicates._bitmap(a), m, near_duplicates._bitmap(b))
+            assert common <= most
+            if share == 0 and min(n, m) >= 300:
+                assert 100 * most < 75 * (n + m - most)  # unrelated texts are told apart
+
+
 def test_near_duplicates_match_all_pairs(docs, made_up_texts):
     sets = [shingles(t) for t in made_up_texts]
     group = list(range(len(sets)))
