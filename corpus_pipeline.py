@@ -31,8 +31,10 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     groups = near_duplicates.link_near_duplicates(rows.select("key", "row.text"), id_column="key").select("key", "component_id")
     ids = rows.select("key", F.col("row.doc_id").alias("id"))
     first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "key"))["key"]
-    kept = groups.join(ids, "key").groupBy("component_id").agg(first.alias("key")).select("key")
-    return rows.join(kept, "key", "left_semi").select("row.*")
+    kept = groups.join(ids, "key").groupBy("component_id").agg(first.alias("key"))
+    # Fewer documents go than stay. As their list is stored, Spark knows its size and need not shuffle texts to match a short one.
+    copies = stored(groups.join(kept, "key", "left_anti").select("key"), "copies")
+    return rows.join(copies, "key", "left_anti").select("row.*")
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
