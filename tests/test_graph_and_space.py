@@ -43,6 +43,18 @@ def test_fuzzy_matches_equal_brute_force(spark):
     assert got == want
 
 
+def test_variants_of_street_names_are_not_broadcast(spark):
+    unmatched = spark.range(5).selectExpr("id AS address_key", "'7' AS address_house_number", "'' AS address_direction", "'ELMWOOD' AS address_street_name")
+    parcels = spark.range(500).selectExpr("cast(id + 100 AS string) AS id", "'7' AS normalized_house_number", "'' AS normalized_direction",
+                                          "'ELMWOOT' AS normalized_street_name", "'ST' AS normalized_street_type")
+    found = linkage.fuzzy_street_matches(unmatched, parcels)
+    names = linkage.near_names(unmatched.selectExpr("address_street_name AS a_name"), parcels.selectExpr("normalized_street_name AS p_name"), 2)
+    for df in (found, names):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "Generate" not in plan or "BroadcastExchange" not in plan
+    assert {(r.address_key, r.parcel_id, r.distance) for r in found.collect()} == {(k, "100", 1) for k in range(5)}
+
+
 def test_clusters_equal_union_find(spark):
     rng = random.Random(5)
     keys = [("1", "", "OAK"), ("2", "", "OAK"), ("1", "E", "MILL"), ("3", "", "ASH"), ("4", "", "ELM")]
