@@ -56,9 +56,16 @@ def file_profile(manifests_files: DataFrame, lines: DataFrame, fields: list[Fiel
 
 
 def duplicate_quarter_keys(panel: DataFrame) -> DataFrame:
-    """Keys with two or more panel rows in one period: rows, distinct rows and vacancy values."""
+    """Keys with two or more panel rows in one period: rows, distinct rows and vacancy values.
+
+    Distinct rows are told apart by two 64-bit hashes of all their columns, which take much less memory than the rows.
+    Hashes leave out nulls, so the places of the nulls are hashed too.
+    """
     keyed = panel.filter(F.col("address_key").isNotNull())
-    per_row = keyed.groupBy(*panel.columns).agg(F.count(F.lit(1)).alias("_n"))
+    nulls = F.array(*[F.col(c).isNull() for c in panel.columns])
+    hashes = [F.xxhash64(F.lit(seed), nulls, *panel.columns).alias(f"hash{seed}") for seed in (1, 2)]
+    rows = keyed.select("address_key", "start_date", "address_vacancy_indicator", *hashes)
+    per_row = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
     return (per_row.groupBy("address_key", "start_date")
             .agg(F.sum("_n").cast("bigint").alias("n_rows"), F.count(F.lit(1)).cast("bigint").alias("n_distinct_rows"),
                  F.max(F.col("address_vacancy_indicator").isNull().cast("int")).alias("_hasnull"),
