@@ -1,5 +1,7 @@
 from landledger.operators import panel_sql
-from landledger.plans import queries
+from landledger.plans import jobs, queries
+from landledger.plans.inputs import Inputs
+from landledger.sources.store import TableStore
 from tests.oracle import assert_matches, assert_same_rows, walk_histories
 
 
@@ -15,3 +17,12 @@ def test_spells_and_flags_match_a_walk_over_sorted_rows(spark, sf01):
     flags, spells = walk_histories(sf01)
     assert_same_rows(queries.address_spells(spark, sf01), spells)
     assert_same_rows(queries.state_change_flags(spark, sf01), flags)
+
+
+def test_panel_load_parses_lines_once(spark, sf01, scratch_dir, monkeypatch):
+    inputs = Inputs(spark, sf01)
+    report = queries.snapshot_validation_report(spark, sf01).filter("failed_count > 0").collect()
+    monkeypatch.setattr(jobs, "snapshot_validation", None)  # a second pass over the lines would call it
+    store = TableStore(spark, scratch_dir)
+    assert jobs.load_snapshots(spark, inputs, store).details["failed_conversions"] == {r.column_name: r.failed_count for r in report}
+    assert_same_rows(store.read(jobs.SNAPSHOTS), queries.load_snapshots(spark, sf01).collect())
