@@ -19,6 +19,11 @@ def test_spells_and_flags_match_a_walk_over_sorted_rows(spark, sf01):
     assert_same_rows(queries.state_change_flags(spark, sf01), flags)
 
 
+def test_spells_move_rows_by_date_and_then_by_key_only(spark, sf01):
+    plan = queries.address_spells(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(") == 2
+
+
 def test_panel_load_parses_lines_once(spark, sf01, scratch_dir, monkeypatch):
     inputs = Inputs(spark, sf01)
     report = queries.snapshot_validation_report(spark, sf01).filter("failed_count > 0").collect()
