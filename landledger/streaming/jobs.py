@@ -60,11 +60,10 @@ def stream_spells(spark: SparkSession, lines: DataFrame, manifests: DataFrame, l
     """Maintain the spell table from streamed snapshot lines; returns the final table."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         panel = snapshot_panel(manifests, layouts, batch)
-        groups = state_groups(panel)
         if not applied(store, "spell_groups", batch_id):
-            store.append("spell_groups", groups, {BATCH: batch_id})
+            store.append("spell_groups", state_groups(panel), {BATCH: batch_id})
         if not applied(store, "spells", batch_id):
-            touched = _touched(panel)
+            touched = _touched(store.read_added("spell_groups"))  # the rows of this batch, so that its lines are parsed once
             mine = merge_state_groups(_only(store.read("spell_groups"), touched))
             fresh = spells_from_groups(mine, null_state_of(panel))
             old = store.read("spells")

@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from landledger.operators.history import state_groups
 from landledger.operators.sales import load_sales
 from landledger.plans import queries
 from landledger.plans.inputs import Inputs
@@ -76,3 +77,8 @@ def test_repeated_header_lines_are_data(spark, data_dir, scratch_dir):
     got = sj.stream_sales(spark, stream, inputs.manifests, inputs.layouts, TableStore(spark, f"{scratch_dir}/tables"), f"{scratch_dir}/checkpoint")
     want = load_sales(inputs.manifests, inputs.layouts, spark.read.parquet(f"{scratch_dir}/lines"))
     assert got.count() == want.count() and got.exceptAll(want).isEmpty()
+
+
+def test_streamed_lines_are_dealt_out_before_they_are_sorted(spark, sf001):
+    plan = state_groups(Inputs(spark, sf001).panel())._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" in plan and "Sort" not in plan.split("Exchange hashpartitioning")[1]
