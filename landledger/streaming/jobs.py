@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from landledger.operators import geocode as geo
 from landledger.operators import sales as sales_ops
 from landledger.operators.history import (ADDRESS_COLUMNS, CARRIED_COLUMNS, KEY, TRACKED_COLUMNS, collapse_entities,
-                                          merge_state_groups, null_state_of, spells_from_groups, state_groups)
+                                          merge_state_groups, spells_from_groups, state_groups)
 from landledger.operators.panel import snapshot_panel
 from landledger.operators.vacancy import is_vacant
 from landledger.sources.delimited import split_csv
@@ -63,9 +63,13 @@ def stream_spells(spark: SparkSession, lines: DataFrame, manifests: DataFrame, l
         if not applied(store, "spell_groups", batch_id):
             store.append("spell_groups", state_groups(panel), {BATCH: batch_id})
         if not applied(store, "spells", batch_id):
-            touched = _touched(store.read_added("spell_groups"))  # the rows of this batch, so that its lines are parsed once
-            mine = merge_state_groups(_only(store.read("spell_groups"), touched))
-            fresh = spells_from_groups(mine, null_state_of(panel))
+            version = store.version("spell_groups")
+            mine = store.read_added("spell_groups", version)  # the rows of this batch, so that its lines are parsed once
+            touched = _touched(mine)
+            if version > 1:  # only earlier batches' rows can belong to untouched keys
+                mine = mine.unionByName(_only(store.read("spell_groups", version - 1), touched))
+            mine = merge_state_groups(mine)
+            fresh = spells_from_groups(mine)
             old = store.read("spells")
             kept = _except(old, touched) if old is not None else None
             store.replace("spells", fresh if kept is None else kept.unionByName(fresh), {BATCH: batch_id})
