@@ -37,6 +37,8 @@ LEVELS = 8
 PARTNERS = 200
 #: Shingles found in more documents than this are looked up by several tasks.
 SHARED_BY_MANY = 100_000
+#: Places of the bitmap that stands for a list of ids: so many for each id, and so many at most (32 MB).
+PLACES_PER_ID, MOST_PLACES = 16, 1 << 28
 
 
 def _count_shingles(texts: DataFrame) -> np.ndarray:
@@ -114,6 +116,21 @@ def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").filter(judged).select("a", "b").distinct()
 
 
+def _about_these(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ids are in ``wanted``, and a few others.
+
+    Each wanted id marks a place of a bitmap that every task gets. So rows that nobody asked for are dropped where they are
+    read, also when the list of ids is too long to be sent around.
+    """
+    places = min(1 << (PLACES_PER_ID * wanted.count()).bit_length(), MOST_PLACES)
+    place = 1 + F.pmod(F.xxhash64("id"), F.lit(places))
+    marks = (wanted.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")))
+    at = F.bitmap_bit_position(place)
+    eight = F.conv(F.hex(F.substring("bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return rows.join(F.broadcast(marks), (F.bitmap_bucket_number(place) == F.col("bucket")) & (F.getbit(eight, (at % 8).cast("int")) == 1), "left_semi")
+
+
 def _verified(scratch: Scratch, pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``-``b`` of documents whose shingle sets are similar.
 
@@ -137,7 +154,7 @@ def _verified(scratch: Scratch, pairs: DataFrame, sets: DataFrame, texts: DataFr
     tasks = pairs.groupBy("a").agg((1 + F.count(F.lit(1)) / PARTNERS).cast("long").alias("tasks"))
     placed = pairs.join(tasks, "a").select("a", F.expr("pmod(xxhash64(b), tasks)").alias("task"), F.col("b").alias("id"))
     wanted = scratch.store(placed.union(placed.select("a", "task", F.col("a").alias("id")).distinct()), "candidate-places")
-    together = texts.join(wanted, "id").repartition("a", "task").sortWithinPartitions("a", "task", F.col("id") != F.col("a"))
+    together = _about_these(texts, wanted).join(wanted, "id").repartition("a", "task").sortWithinPartitions("a", "task", F.col("id") != F.col("a"))
     links = scratch.store(together.select("a", "id", "text").mapInPandas(similar, "a long, b long"), "links")
     scratch.remove(pairs, wanted)
     return links

@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from landledger.llm import conversations, decontamination, language, near_duplicates, packing, private_data, quality, token_counts, toxicity, web_archive
@@ -99,6 +100,15 @@ def test_near_duplicates_match_all_pairs(docs, made_up_texts):
     assert [(found[i].n_shingles, found[i].component_id) for i in range(len(sets))] == [(len(s), g) for s, g in zip(sets, group, strict=True)]
 
 
+def test_only_texts_asked_for_are_fetched(spark):
+    texts = spark.range(-5000, 15000).withColumn("text", F.lit("any")).union(spark.createDataFrame([(-5000, "again")], "id long, text string"))
+    wanted = spark.range(-5000, 15000, 50)
+    found = near_duplicates._about_these(texts, wanted)
+    assert found.join(wanted, "id").count() == 401  # all of them, one twice
+    assert found.count() < 3000  # and few others
+    assert near_duplicates._about_these(texts, wanted.limit(0)).count() == 0
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 300).selectExpr("id AS a", "id - 1 AS b")
     found = connected_components(links).collect()
