@@ -36,6 +36,25 @@ def test_streamed_tokens_equal_the_library(tokenizer):
         assert "".join(pairs.decode([i] for i in ids)) == text
 
 
+def test_texts_encoded_together_equal_the_library(tokenizer):
+    library, pairs = Tokenizer.from_str(tokenizer), byte_pairs.BytePairs(tokenizer)
+    random.seed(8)
+    parts = ["'s", "'ll", "'", " ", "  ", "\n", "\t", "the", "ing", "aaaa", "é", "漢字", "½", "1", "!!", "<|endoftext|>", "\xa0", "🙂", "\x1c", "\0", "w" * 300]
+    texts = [None, "", *("".join(random.choices(parts, k=random.randint(0, 30))) for _ in range(5000)), "one two's " * 9000]
+    for text, blocks in zip(texts, pairs.encode_each(texts), strict=True):
+        assert [i for block in blocks for i in block] == library.encode(text or "", add_special_tokens=False).ids
+
+
+def test_a_word_is_merged_once_for_all_texts(tokenizer, monkeypatch):
+    pairs, merged = byte_pairs.BytePairs(tokenizer), []
+    together = pairs._merged_together
+    monkeypatch.setattr(pairs, "_merged_together", lambda data, lengths: merged.append(len(lengths)) or together(data, lengths))
+    monkeypatch.setattr(pairs, "_merged", lambda data: pytest.fail("merged a word by itself"))
+    for _ in range(2):
+        assert len(list(pairs.encode_each(["some words and some more"] * 50))) == 50
+    assert merged == [6]  # "some", " words", " and", " some", " more" and the line feed between texts
+
+
 def test_tokens_are_final_after_the_lookahead():
     merges = [(b"a", b"b"), (b"c", b"a"), (b"b", b"c")]
     assert byte_pairs.sufficient_lookahead([]) == 0
