@@ -14,7 +14,8 @@ from __future__ import annotations
 import json
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landledger.llm.byte_pairs import byte_pairs
 from landledger.sources.scratch import stored
 
 TASKS_PER_GROUP = 16
@@ -73,8 +75,9 @@ class BestFit:
 class Encoder:
     """Token ids of whole texts as little-endian 32-bit bytes, for a byte-level tokenizer whose ids follow its merge order.
 
-    ``tiktoken`` gives the same ids as ``tokenizers`` in a fraction of the time. Its split cannot take very long runs
-    of white space, so texts with such runs go to ``tokenizers``, as do texts that hold one of the added tokens.
+    Usual texts are encoded in groups, each distinct word once. For the others ``tiktoken`` gives the same ids as
+    ``tokenizers`` in a fraction of the time. Its split cannot take very long runs of white space, so texts with such runs
+    go to ``tokenizers``, as do texts that hold one of the added tokens.
     """
 
     def __init__(self, tokenizer: str) -> None:
@@ -87,6 +90,7 @@ class Encoder:
         self.added = {t["content"] for t in json.loads(tokenizer)["added_tokens"]}
         ranks = {bytes(map(_BYTE_OF.__getitem__, piece)): i for piece, i in self.tokenizer.get_vocab().items() if piece not in self.added}
         self.fast = tiktoken.Encoding("texts", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.pairs = byte_pairs(tokenizer)
 
     def encode(self, text: str) -> bytes:
         if _LONG_SPACE.search(text) or any(token in text for token in self.added):
@@ -95,6 +99,17 @@ class Encoder:
             ids = self.fast.encode_to_numpy(text, disallowed_special=())
         return np.asarray(ids, dtype="<u4").tobytes()
 
+    def encode_each(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """``encode`` for each of many texts."""
+        for blocks in self.pairs.encode_each(texts, lambda text: [np.frombuffer(self.encode(text), dtype="<u4")]):
+            yield b"".join(np.asarray(ids, dtype="<u4").tobytes() for ids in blocks)
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> Encoder:
+    """One instance for all tasks of a Python worker."""
+    return Encoder(tokenizer)
+
 
 def _cut(ids: bytes, capacity: int) -> list[tuple[int, int]]:
     """Start and length of a document's pieces; all but the first are full."""
@@ -113,12 +128,12 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2,
     unique, not gapless; ``offset`` runs from 0 without gaps in a sequence.
     """
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = Encoder(tokenizer), np.array([end_id], dtype="<u4").tobytes()
+        encoder, end = _encoder(tokenizer), np.array([end_id], dtype="<u4").tobytes()
         bins = BestFit(capacity, open_bins, TaskContext.get().partitionId() << 36)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["id"], batch["text"], strict=True):
-                ids = encoder.encode(text) + end
+            for doc_id, ids in zip(batch["id"], encoder.encode_each(batch["text"]), strict=True):
+                ids += end
                 for piece, (start, length) in enumerate(_cut(ids, capacity)):
                     number, offset, _ = bins.place(length)
                     rows.append((number, offset, length, doc_id, piece, start, zlib.crc32(ids[4 * start:4 * (start + length)])))

@@ -166,8 +166,9 @@ def test_token_ids_match_the_tokenizer_file():
     own, encoder, rng = Tokenizer.from_str(file), packing.Encoder(file), random.Random(1)
     signs = [*" \n\t\r\x0b\x0c\x1c\x85\u00a0\u3000'stdmrvelé—²٣a1,.中😀\u0301\0", "<|endoftext|>"]
     texts = ["".join(rng.choices(signs, k=rng.randint(0, 40))) for _ in range(3000)]
-    for text in [*texts, "", "a" + " \n" * 600_000 + "b", "x" * 300_000]:
-        assert encoder.encode(text) == np.array(own.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+    texts += ["", "a" + " \n" * 600_000 + "b", "x" * 300_000]
+    for text, together in zip(texts, encoder.encode_each(texts), strict=True):
+        assert encoder.encode(text) == together == np.array(own.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
 
 def test_private_data_patterns_and_field():
