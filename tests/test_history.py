@@ -1,4 +1,5 @@
 from landledger.operators import panel_sql
+from landledger.operators.history import collapse_entities
 from landledger.plans import jobs, queries
 from landledger.plans.inputs import Inputs
 from landledger.sources.store import TableStore
@@ -31,3 +32,16 @@ def test_panel_load_parses_lines_once(spark, sf01, scratch_dir, monkeypatch):
     store = TableStore(spark, scratch_dir)
     assert jobs.load_snapshots(spark, inputs, store).details["failed_conversions"] == {r.column_name: r.failed_count for r in report}
     assert_same_rows(store.read(jobs.SNAPSHOTS), queries.load_snapshots(spark, sf01).collect())
+
+
+def test_addresses_are_rebuilt_from_fitting_spells(spark, sf001, scratch_dir, monkeypatch):
+    inputs, store, read = Inputs(spark, sf001), TableStore(spark, scratch_dir + "/tables"), []
+    monkeypatch.setattr(jobs, "collapse_entities", lambda rows: read.append(rows.inputFiles()) or collapse_entities(rows))
+    store.replace(jobs.SNAPSHOTS, inputs.panel())
+    jobs.unique_addresses(spark, inputs, store)
+    jobs.address_spells(spark, inputs, store)
+    jobs.unique_addresses(spark, inputs, store)
+    store.append(jobs.SNAPSHOTS, store.read(jobs.SNAPSHOTS).limit(5))
+    jobs.unique_addresses(spark, inputs, store)
+    assert [{f"/{jobs.SPELLS}/" in file for file in files} for files in read] == [{False}, {True}, {False}]
+    assert store.changed_rows(jobs.ADDRESSES, 1, 2) == (0, 0) and store.rows(jobs.ADDRESSES) > 0
